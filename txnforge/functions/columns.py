@@ -97,8 +97,9 @@ def utc_date_text(ts_utc: Column) -> Column:
 
 
 def utc_time_text(ts_utc: Column) -> Column:
-    """``HH:mm:ss`` (24-hour) text of a UTC ``TIMESTAMP_NTZ``; fractions dropped."""
-    return F.format_string("%02d:%02d:%02d", F.hour(ts_utc), F.minute(ts_utc), F.second(ts_utc))
+    """``HH:mm:ss`` (24-hour) text of a UTC ``TIMESTAMP_NTZ``; fractions dropped; NULL stays NULL."""
+    text = F.format_string("%02d:%02d:%02d", F.hour(ts_utc), F.minute(ts_utc), F.second(ts_utc))
+    return F.when(ts_utc.isNotNull(), text)
 
 
 def as_day(day) -> Column:
