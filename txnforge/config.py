@@ -92,10 +92,8 @@ class EnrichConfig:
     direction_codes: tuple[tuple[str, str], ...] = DIRECTION_CODES
     carried_ledger_fields: tuple[tuple[str, str], ...] = CARRIED_LEDGER_FIELDS
     # Lookup tables with at most this many rows are broadcast; larger ones
-    # are joined by shuffle with salted keys.
+    # are joined by shuffle, with missing keys spread over all partitions.
     max_broadcast_rows: int = 2_000_000
-    # Buckets that hot or missing join keys are spread over in shuffle joins.
-    salt_buckets: int = 64
 
 
 DEFAULT_CONFIG = EnrichConfig()

@@ -23,23 +23,35 @@ from txnforge.functions.columns import external_credit
 
 SPREAD = "_spread"
 
+# Columns that tell staged payments apart; rows whose join key is missing
+# are spread over shuffle partitions by a hash of these. Hashing only these
+# keeps the scan pruned to the columns a query needs.
+PAYMENT_IDENTITY = ("src_txn_id", "account_servicer_reference", "transaction_id", "acceptance_date_time", "amount")
+
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def spread_missing_keys(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    """Add ``_spread``: 0 when every key is present, else a hash bucket in 1..buckets."""
+def spread_missing_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_spread``: 0 when every key is present, else a 64-bit row hash.
+
+    A row with a missing key never matches, so its ``_spread`` value only
+    decides its shuffle partition; the raw hash of the payment identity
+    columns (all columns when the frame has none of them) spreads such rows
+    evenly over however many partitions the join uses.
+    """
     missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    content = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return df.withColumn(SPREAD, F.when(missing, F.pmod(content, F.lit(buckets)) + 1).otherwise(0))
+    identity = [c for c in PAYMENT_IDENTITY if c in df.columns] or df.columns
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in identity])
+    return df.withColumn(SPREAD, F.when(missing, content).otherwise(F.lit(0).cast("long")))
 
 
 def _matchable_marker(keys: list[str]) -> Column:
     """0 for a lookup row whose keys are all present; NULL (never equal) otherwise."""
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    return F.when(present, F.lit(0))
+    return F.when(present, F.lit(0).cast("long"))
 
 
 def lookup_join(
@@ -48,17 +60,22 @@ def lookup_join(
     left_keys: list[str],
     lookup_keys: list[str],
     config: EnrichConfig = DEFAULT_CONFIG,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left outer equi-join of ``left`` to ``lookup`` on the paired key columns.
 
     Keeps every left row; the key columns of ``lookup`` stay in the result.
+    ``broadcast`` is the outcome of an earlier size check of ``lookup``;
+    when None the check runs here.
     """
     cond = reduce(
         lambda a, b: a & b, [left[lk] == lookup[rk] for lk, rk in zip(left_keys, lookup_keys)]
     )
-    if fits_broadcast(lookup, config.max_broadcast_rows):
+    if broadcast is None:
+        broadcast = fits_broadcast(lookup, config.max_broadcast_rows)
+    if broadcast:
         return left.join(F.broadcast(lookup), cond, "left")
-    spread_left = spread_missing_keys(left, left_keys, config.salt_buckets)
+    spread_left = spread_missing_keys(left, left_keys)
     marked = lookup.withColumn(SPREAD, _matchable_marker(lookup_keys))
     cond = reduce(
         lambda a, b: a & b,
@@ -97,9 +114,7 @@ def match_ledger(
     prefixed ``ledger_``.
     """
     key = "_match_key"
-    p = spread_missing_keys(
-        payments.withColumn(key, ledger_match_key(payments, config)), [key], config.salt_buckets
-    )
+    p = spread_missing_keys(payments.withColumn(key, ledger_match_key(payments, config)), [key])
     renamed = [F.col(f"`{c}`").alias(f"ledger_{c}") for c in ledger.columns]
     lkey = "ledger_source_transaction_id"
     l = ledger.select(*renamed).withColumn(SPREAD, _matchable_marker([lkey]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnforge.config import DEFAULT_CONFIG, EnrichConfig
 from txnforge.functions.columns import as_day, is_within, strict_date
-from txnforge.operators.joins import lookup_join
+from txnforge.operators.joins import fits_broadcast, lookup_join
 from txnforge.schemas import REF_CODES
 
 REF_PREFIX = "ref_"
@@ -109,8 +109,9 @@ def lookup_institution(
     b = by_code.select(*[F.col(c).alias(f"_b_{c}") for c in extra + ["code"]],
                        F.col("all_rows").alias("_b_rows"))
     probe = [day_column] if days is not None else []
-    probed = lookup_join(df, a, probe + [instructing], [f"_a_{c}" for c in extra + ["code"]], config)
-    probed = lookup_join(probed, b, probe + [instructed], [f"_b_{c}" for c in extra + ["code"]], config)
+    small = fits_broadcast(by_code, config.max_broadcast_rows)
+    probed = lookup_join(df, a, probe + [instructing], [f"_a_{c}" for c in extra + ["code"]], config, small)
+    probed = lookup_join(probed, b, probe + [instructed], [f"_b_{c}" for c in extra + ["code"]], config, small)
     empty = F.array().cast(row_type)
     same_agent = F.coalesce(F.col(instructing) == F.col(instructed), F.lit(False))
     matches = F.concat(
@@ -193,8 +194,9 @@ def lookup_by_role(
     winners = bank_name_winners(ref, processing_date, config).select("fl_num", "full_name")
     one = winners.select(F.col("fl_num").alias("_c1_code"), F.col("full_name").alias("_c1_name"))
     two = winners.select(F.col("fl_num").alias("_c2_code"), F.col("full_name").alias("_c2_name"))
-    out = lookup_join(df, one, [instructing], ["_c1_code"], config)
-    out = lookup_join(out, two, [instructed], ["_c2_code"], config)
+    small = fits_broadcast(winners, config.max_broadcast_rows)
+    out = lookup_join(df, one, [instructing], ["_c1_code"], config, small)
+    out = lookup_join(out, two, [instructed], ["_c2_code"], config, small)
     unknown = F.lit(config.unknown)
     return out.select(
         *[F.col(f"`{c}`") for c in df.columns],
