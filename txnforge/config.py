@@ -91,9 +91,10 @@ class EnrichConfig:
     constants: tuple[tuple[str, str], ...] = RECORD_CONSTANTS
     direction_codes: tuple[tuple[str, str], ...] = DIRECTION_CODES
     carried_ledger_fields: tuple[tuple[str, str], ...] = CARRIED_LEDGER_FIELDS
-    # Lookup tables with at most this many rows are broadcast; larger ones
-    # are joined by shuffle, with missing keys spread over all partitions.
-    max_broadcast_rows: int = 2_000_000
+    # Reference lookups built from at most this many rows (each well under
+    # 1 KiB) are broadcast; larger ones are joined by shuffle, with missing
+    # keys spread over all partitions.
+    max_broadcast_rows: int = 100_000
 
 
 DEFAULT_CONFIG = EnrichConfig()

@@ -113,13 +113,12 @@ def match_ledger(
     has the payment columns under their names, then the ledger columns
     prefixed ``ledger_``.
     """
-    key = "_match_key"
+    key, lkey, lspread = "_match_key", "ledger_source_transaction_id", "_ledger_spread"
     p = spread_missing_keys(payments.withColumn(key, ledger_match_key(payments, config)), [key])
-    renamed = [F.col(f"`{c}`").alias(f"ledger_{c}") for c in ledger.columns]
-    lkey = "ledger_source_transaction_id"
-    l = ledger.select(*renamed).withColumn(SPREAD, _matchable_marker([lkey]))
-    joined = p.join(l, (p[key] == l[lkey]) & (p[SPREAD] == l[SPREAD]), "left")
+    l = ledger.toDF(*[f"ledger_{c}" for c in ledger.columns]).withColumn(
+        lspread, _matchable_marker([lkey])
+    )
+    joined = p.join(l, (F.col(key) == F.col(lkey)) & (F.col(SPREAD) == F.col(lspread)), "left")
     return joined.select(
-        *[p[f"`{c}`"] for c in payments.columns],
-        *[l[f"`ledger_{c}`"] for c in ledger.columns],
+        *[f"`{c}`" for c in payments.columns], *[f"`ledger_{c}`" for c in ledger.columns]
     )

@@ -56,12 +56,16 @@ def lookup_party(
 ) -> DataFrame:
     """Add each payment's customer key for its staged account, branch and product.
 
-    The index holds one row per triple, so the join never adds rows. It is
-    broadcast when its size is within the configured bound and shuffle-joined
-    otherwise; payments with a NULL key part are spread, not piled on one task.
+    The index holds one row per triple, so the join never adds rows. The
+    index grows with the registers, so it is planned as a shuffle join with
+    payments whose key has a NULL part spread over all partitions; adaptive
+    execution turns it into a broadcast join when the built index turns out
+    small, and splits partitions of hot keys (a payroll account) otherwise.
     """
     index = party_account_index(party_products, account_open).select(
         *[F.col(k).alias(f"_ix_{k}") for k in INDEX_KEYS], F.col("ecif_composite_key").alias("_ix_key")
     )
-    joined = lookup_join(payments, index, list(INDEX_KEYS), [f"_ix_{k}" for k in INDEX_KEYS], config)
-    return joined.select(*[F.col(f"`{c}`") for c in payments.columns], F.col("_ix_key").alias(output))
+    joined = lookup_join(
+        payments, index, list(INDEX_KEYS), [f"_ix_{k}" for k in INDEX_KEYS], config, broadcast=False
+    )
+    return joined.select(*[f"`{c}`" for c in payments.columns], F.col("_ix_key").alias(output))

@@ -109,7 +109,9 @@ def lookup_institution(
     b = by_code.select(*[F.col(c).alias(f"_b_{c}") for c in extra + ["code"]],
                        F.col("all_rows").alias("_b_rows"))
     probe = [day_column] if days is not None else []
-    small = fits_broadcast(by_code, config.max_broadcast_rows)
+    # The grouped table has no more rows, and no more bytes, than the
+    # reference rows that carry a code, so checking those bounds it cheaply.
+    small = fits_broadcast(ref.where(F.col("source_json.fl_num").isNotNull()), config.max_broadcast_rows)
     probed = lookup_join(df, a, probe + [instructing], [f"_a_{c}" for c in extra + ["code"]], config, small)
     probed = lookup_join(probed, b, probe + [instructed], [f"_b_{c}" for c in extra + ["code"]], config, small)
     empty = F.array().cast(row_type)
@@ -118,11 +120,8 @@ def lookup_institution(
         F.when(same_agent, empty).otherwise(F.coalesce(F.col("_a_rows"), empty)),
         F.coalesce(F.col("_b_rows"), empty),
     )
-    out = probed.select(*[F.col(f"`{c}`") for c in df.columns], F.explode_outer(matches).alias("_ref"))
-    return out.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        *[F.col("_ref").getField(REF_PREFIX + c).alias(REF_PREFIX + c) for c in REF_CODES.fieldNames()],
-    )
+    out = probed.select(*[f"`{c}`" for c in df.columns], F.explode_outer(matches).alias("_ref"))
+    return out.select(*[f"`{c}`" for c in df.columns], "_ref.*")
 
 
 def bank_name_winners(
@@ -194,12 +193,12 @@ def lookup_by_role(
     winners = bank_name_winners(ref, processing_date, config).select("fl_num", "full_name")
     one = winners.select(F.col("fl_num").alias("_c1_code"), F.col("full_name").alias("_c1_name"))
     two = winners.select(F.col("fl_num").alias("_c2_code"), F.col("full_name").alias("_c2_name"))
-    small = fits_broadcast(winners, config.max_broadcast_rows)
+    small = fits_broadcast(ref.where(F.col("source_json.fl_num").isNotNull()), config.max_broadcast_rows)
     out = lookup_join(df, one, [instructing], ["_c1_code"], config, small)
     out = lookup_join(out, two, [instructed], ["_c2_code"], config, small)
     unknown = F.lit(config.unknown)
     return out.select(
-        *[F.col(f"`{c}`") for c in df.columns],
+        *[f"`{c}`" for c in df.columns],
         F.coalesce(F.col("_c1_name"), unknown).alias("cust1_bank_name"),
         F.coalesce(F.col("_c2_name"), unknown).alias("cust2_bank_name"),
         source_system_code(ref, processing_date, config).alias("source_system_cd"),

@@ -70,6 +70,10 @@ def _convert(column: Column, source: T.DataType, target: T.DataType, where: str)
 def resolve_columns(
     actual: T.StructType, wanted: T.StructType, where: str
 ) -> list[tuple[T.StructField, T.StructField]]:
+    """Pair each wanted field with the one input field of the same name, any case.
+
+    Raises ``SchemaMismatch`` when a field is missing or matched twice.
+    """
     by_lower: dict[str, list[T.StructField]] = {}
     for f in actual.fields:
         by_lower.setdefault(f.name.lower(), []).append(f)
@@ -90,13 +94,14 @@ def resolve_columns(
 def conform_frame(df: DataFrame, schema: T.StructType, name: str = "input") -> DataFrame:
     """Bind an already loaded frame to ``schema`` (see the module docstring)."""
     pairs = resolve_columns(df.schema, schema, name)
-    return df.select(
-        *[
-            _convert(df[f"`{actual.name}`"], actual.dataType, wanted.dataType,
-                     f"{name}.{wanted.name}").alias(wanted.name)
-            for wanted, actual in pairs
-        ]
-    )
+    cols = []
+    for wanted, actual in pairs:
+        if actual.name == wanted.name and actual.dataType == wanted.dataType:
+            cols.append(f"`{wanted.name}`")
+        else:
+            expr = _convert(F.col(f"`{actual.name}`"), actual.dataType, wanted.dataType, f"{name}.{wanted.name}")
+            cols.append(expr.alias(wanted.name))
+    return df.select(*cols)
 
 
 def typed_scan(spark: SparkSession, path: str, schema: T.StructType, name: str = "input") -> DataFrame:
