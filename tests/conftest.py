@@ -6,6 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from txnforge.session import configure
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -23,17 +25,15 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch) -> SparkSession:
-    session = (
+    builder = (
         SparkSession.builder.master("local[4]")
         .appName("txnforge-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .getOrCreate()
     )
+    session = configure(builder).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
