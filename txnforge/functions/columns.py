@@ -25,7 +25,7 @@ def account_segment(account: Column, index: int) -> Column:
     Leading ``0`` characters are removed, so an all-zero segment gives ``''``.
     A missing segment or a NULL string gives NULL. Nothing is trimmed.
     """
-    return F.regexp_replace(F.get(F.split(account, "-"), F.lit(index)), "^0+", "")
+    return F.ltrim(F.get(F.split(account, "-"), F.lit(index)), F.lit("0"))
 
 
 def strict_date(text: Column) -> Column:

@@ -42,8 +42,10 @@ def _bank_guard(config: EnrichConfig, processing_date) -> Column:
     )
 
 
-def _prefixed_entry() -> Column:
-    return F.struct(*[F.col(c).alias(REF_PREFIX + c) for c in REF_CODES.fieldNames()])
+def _prefixed_entry(derived: dict[str, Column] | None = None) -> Column:
+    fields = [F.col(c).alias(REF_PREFIX + c) for c in REF_CODES.fieldNames()]
+    fields += [expr.alias(name) for name, expr in (derived or {}).items()]
+    return F.struct(*fields)
 
 
 def reference_rows_by_code(
@@ -51,6 +53,7 @@ def reference_rows_by_code(
     processing_date,
     config: EnrichConfig = DEFAULT_CONFIG,
     days: Sequence[dt.date | str] | None = None,
+    derived=None,
 ) -> DataFrame:
     """One row per institution code with the reference rows that carry it.
 
@@ -59,8 +62,9 @@ def reference_rows_by_code(
     Repeated rows stay repeated. A code's group is its handful of versions.
     With ``days``, the table has one row per (``day``, code) instead, each
     guarded on its own day, so many processing dates are served by one probe.
+    ``derived(day)`` may return extra ``{name: expression}`` values computed
+    once per reference row and day and carried in each entry.
     """
-    entry = _prefixed_entry()
     keyed = ref.where(F.col("source_json.fl_num").isNotNull())
     keys = [F.col("source_json.fl_num").alias("code")]
     day = processing_date
@@ -68,6 +72,7 @@ def reference_rows_by_code(
         keyed = keyed.withColumn("day", F.explode(F.array(*[as_day(d) for d in days])))
         keys = [F.col("day"), *keys]
         day = F.col("day")
+    entry = _prefixed_entry(derived(day) if derived else None)
     return keyed.groupBy(*keys).agg(
         F.collect_list(entry).alias("all_rows"),
         F.collect_list(F.when(_bank_guard(config, day), entry)).alias("guarded_rows"),
@@ -83,6 +88,7 @@ def lookup_institution(
     instructed: str = "instructed_agent_fi",
     days: Sequence[dt.date | str] | None = None,
     day_column: str | None = None,
+    derived=None,
 ) -> DataFrame:
     """Attach the reference rows each payment reaches through either agent.
 
@@ -99,9 +105,12 @@ def lookup_institution(
     so only the latter are kept.
 
     For several processing dates at once, pass ``days`` and the name of the
-    ``df`` column holding each row's date as ``day_column``.
+    ``df`` column holding each row's date as ``day_column``. ``derived`` adds
+    per-reference-row values (see ``reference_rows_by_code``), NULL on rows
+    without a match, so rules that depend only on the reference row run on
+    the small table rather than on every output row.
     """
-    by_code = reference_rows_by_code(ref, processing_date, config, days)
+    by_code = reference_rows_by_code(ref, processing_date, config, days, derived)
     row_type = by_code.schema["all_rows"].dataType
     extra = ["day"] if days is not None else []
     a = by_code.select(*[F.col(c).alias(f"_a_{c}") for c in extra + ["code"]],
@@ -124,6 +133,22 @@ def lookup_institution(
     return out.select(*[f"`{c}`" for c in df.columns], "_ref.*")
 
 
+def source_system_flag(config: EnrichConfig = DEFAULT_CONFIG):
+    """``derived`` rule: whether a reference row is a valid source-system row on the day."""
+
+    def rule(day: Column) -> dict[str, Column]:
+        return {
+            "ref_is_source_system": (
+                (F.col("typ") == F.lit(config.source_system_typ))
+                & (F.col("source_id") == F.lit(config.source_system_source_id))
+                & (F.col("source_cd") == F.lit(config.source_system_source_cd))
+                & effective_flag(day)
+            )
+        }
+
+    return rule
+
+
 def bank_name_winners(
     ref: DataFrame, processing_date, config: EnrichConfig = DEFAULT_CONFIG
 ) -> DataFrame:

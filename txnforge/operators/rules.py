@@ -143,6 +143,16 @@ def source_system_of_match(
     return {"source_system_cd": value}
 
 
+def source_system_of_flag(config: EnrichConfig = DEFAULT_CONFIG, prefix: str = "ref_") -> Rules:
+    """As ``source_system_of_match``, from a flag computed once per reference row.
+
+    ``ref_is_source_system`` is NULL on rows without a match, which then get
+    the unknown marker.
+    """
+    value = F.when(F.col("ref_is_source_system"), F.col(prefix + "target_cd")).otherwise(F.lit(config.unknown))
+    return {"source_system_cd": value}
+
+
 def posting_date(config: EnrichConfig = DEFAULT_CONFIG) -> Rules:
     """Calendar date of the acceptance time in the posting zone."""
     return {"posting_date": local_date(F.col("acceptance_date_time"), config.posting_zone)}

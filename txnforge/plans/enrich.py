@@ -24,7 +24,7 @@ from txnforge.operators import rules
 from txnforge.operators.conform import audit_columns
 from txnforge.operators.joins import match_ledger
 from txnforge.operators.party import lookup_party
-from txnforge.operators.reference import lookup_by_role, lookup_institution
+from txnforge.operators.reference import lookup_by_role, lookup_institution, source_system_flag
 from txnforge.schemas import ENRICHED_COLUMNS
 
 # Record columns taken from the staged payment as they are.
@@ -79,12 +79,12 @@ def enrich_payments(
     """
     day = as_day(processing_date)
     matched = match_ledger(payments, ledger, config)
-    with_refs = lookup_institution(matched, ref_codes, day, config)
+    with_refs = lookup_institution(matched, ref_codes, day, config, derived=source_system_flag(config))
     return with_refs.select(
         *record_columns(
             day,
             rules.bank_names(F.col("ref_target_json.full_name"), config),
-            rules.source_system_of_match(day, config),
+            rules.source_system_of_flag(config),
             config,
         )
     )
@@ -108,13 +108,14 @@ def enrich_payments_for_dates(
         raise ValueError("no processing dates given")
     matched = match_ledger(payments, ledger, config)
     dated = matched.withColumn("_day", F.explode(F.array(*[as_day(d) for d in days])))
-    with_refs = lookup_institution(dated, ref_codes, None, config, days=days, day_column="_day")
-    day = F.col("_day")
+    with_refs = lookup_institution(
+        dated, ref_codes, None, config, days=days, day_column="_day", derived=source_system_flag(config)
+    )
     return with_refs.select(
         *record_columns(
-            day,
+            F.col("_day"),
             rules.bank_names(F.col("ref_target_json.full_name"), config),
-            rules.source_system_of_match(day, config),
+            rules.source_system_of_flag(config),
             config,
         )
     )

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnforge.config import DEFAULT_CONFIG, EXAMPLE_PROCESSING_DATE, EXAMPLE_RUN_TIME
-from txnforge.functions.columns import as_day
 from txnforge.operators import rules
 from txnforge.operators.conform import audit_columns
 from txnforge.operators.conform import conform_schema as conform_schema_op
@@ -30,6 +29,7 @@ from txnforge.operators.party import lookup_party as lookup_party_op
 from txnforge.operators.reference import bank_name_winners, effective_rows as effective_rows_op
 from txnforge.operators.reference import lookup_by_role as lookup_by_role_op
 from txnforge.operators.reference import lookup_institution as lookup_institution_op
+from txnforge.operators.reference import source_system_flag
 from txnforge.plans import daily, enrich
 from txnforge.sources.scan import scan_table
 from txnforge.streaming.enrich_stream import start_enrich_stream
@@ -211,10 +211,12 @@ def resolve_bank_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_source_system(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The source-system code of each valid source-system match, else UNKN."""
-    matches = lookup_institution(spark, tables_dir)
+    matches = lookup_institution_op(
+        _payments(spark, tables_dir), scan_table(spark, tables_dir, "ref_codes"), D, CONFIG,
+        derived=source_system_flag(CONFIG),
+    )
     return matches.select(
-        "src_txn_id", "instructed_agent_fi", "ref_typ",
-        *rules.named(rules.source_system_of_match(as_day(D), CONFIG)),
+        "src_txn_id", "instructed_agent_fi", "ref_typ", *rules.named(rules.source_system_of_flag(CONFIG))
     )
 
 
