@@ -14,12 +14,11 @@ from txnforge.sources.scan import SchemaMismatch
 
 
 def _as_contract(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """Doubles become two-decimal text; anything else is cast (a date to midnight)."""
     if source == target:
         return value
     if isinstance(target, T.StringType) and isinstance(source, (T.DoubleType, T.FloatType)):
         return money_text(value)
-    if isinstance(target, T.TimestampNTZType) and isinstance(source, T.DateType):
-        return value.cast(target)
     return value.cast(target)
 
 

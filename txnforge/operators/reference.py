@@ -8,7 +8,7 @@ nothing here assumes so: every broadcast goes through a row-count check
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from txnforge.schemas import REF_CODES
 
 REF_PREFIX = "ref_"
 
+# Values computed once per reference row for a given day: day -> {name: expression}.
+Derived = Callable[[Column], dict[str, Column]]
+
 
 def effective_flag(processing_date: dt.date | str | Column) -> Column:
     """True when a reference row is valid on the date; both bounds inclusive.
@@ -53,7 +56,7 @@ def reference_rows_by_code(
     processing_date,
     config: EnrichConfig = DEFAULT_CONFIG,
     days: Sequence[dt.date | str] | None = None,
-    derived=None,
+    derived: Derived | None = None,
 ) -> DataFrame:
     """One row per institution code with the reference rows that carry it.
 
@@ -88,7 +91,7 @@ def lookup_institution(
     instructed: str = "instructed_agent_fi",
     days: Sequence[dt.date | str] | None = None,
     day_column: str | None = None,
-    derived=None,
+    derived: Derived | None = None,
 ) -> DataFrame:
     """Attach the reference rows each payment reaches through either agent.
 
@@ -118,9 +121,10 @@ def lookup_institution(
     b = by_code.select(*[F.col(c).alias(f"_b_{c}") for c in extra + ["code"]],
                        F.col("all_rows").alias("_b_rows"))
     probe = [day_column] if days is not None else []
-    # The grouped table has no more rows, and no more bytes, than the
-    # reference rows that carry a code, so checking those bounds it cheaply.
-    small = fits_broadcast(ref.where(F.col("source_json.fl_num").isNotNull()), config.max_broadcast_rows)
+    # The grouped table holds each reference row that carries a code once per
+    # day, so counting those rows (no shuffle needed) bounds its size.
+    per_day = config.max_broadcast_rows // max(1, len(days or ()))
+    small = fits_broadcast(ref.where(F.col("source_json.fl_num").isNotNull()), per_day)
     probed = lookup_join(df, a, probe + [instructing], [f"_a_{c}" for c in extra + ["code"]], config, small)
     probed = lookup_join(probed, b, probe + [instructed], [f"_b_{c}" for c in extra + ["code"]], config, small)
     empty = F.array().cast(row_type)
@@ -133,7 +137,7 @@ def lookup_institution(
     return out.select(*[f"`{c}`" for c in df.columns], "_ref.*")
 
 
-def source_system_flag(config: EnrichConfig = DEFAULT_CONFIG):
+def source_system_flag(config: EnrichConfig = DEFAULT_CONFIG) -> Derived:
     """``derived`` rule: whether a reference row is a valid source-system row on the day."""
 
     def rule(day: Column) -> dict[str, Column]:
