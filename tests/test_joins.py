@@ -4,7 +4,8 @@ The ledger match and the institution lookup are planned as equi-joins; here
 they are compared with Spark running the literal CASE / OR conditions on the
 same small tables (a brute-force nested loop), on hand-picked edge cases and
 on random tables full of NULLs, blanks, repeated rows and repeated keys.
-Both the broadcast path and the shuffle path of the lookups are exercised.
+Both the broadcast path and the shuffle path of the lookups, and the salted
+path for hot ledger ids, are exercised.
 """
 
 from __future__ import annotations
@@ -16,12 +17,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import bank, ledger, payments, ref_codes
+from tests.compare import diff, duckdb_over
 from txnforge.config import EnrichConfig
 from txnforge.functions.columns import is_within
-from txnforge.operators.joins import match_ledger
+from txnforge.operators.joins import hot_ledger_ids, match_ledger
 from txnforge.operators.reference import lookup_institution
+from txnforge.plans.jobs import MATCH_VIEW
+from txnforge.plans.sql import sql_text
+from txnforge.sources.scan import scan_table
 
 SHUFFLE = EnrichConfig(max_broadcast_rows=0)
+# Every ledger id counts as hot, so every match goes through the salted join.
+ALL_HOT = EnrichConfig(ledger_hot_key_rows=1, hot_key_sample=1.0, hot_key_buckets=3)
 DAY = "2024-06-30"
 
 
@@ -46,6 +53,13 @@ def bag(df, *cols):
     return Counter(tuple(r) for r in df.select(*cols).collect())
 
 
+EXPECTED_EDGES = Counter({
+    ("by-id", "L1"): 1, ("id-unmatched", None): 1, ("blank-id", None): 1,
+    ("fallback", "L2"): 1, ("fallback", "L3"): 1,
+    ("crdt", None): 1, ("home", None): 1, ("no-agent", None): 1,
+})
+
+
 def test_match_by_id_and_fallback(spark):
     p = payments(spark, [
         {"src_txn_id": "by-id", "transaction_id": "T1", "account_servicer_reference": "R1", "cr_dr_ind": "C",
@@ -67,19 +81,31 @@ def test_match_by_id_and_fallback(spark):
         {"txn_id": "L2", "source_transaction_id": "R1"},
         {"txn_id": "L3", "source_transaction_id": "R1"},
     ])
-    got = bag(match_ledger(p, l), "src_txn_id", "ledger_txn_id")
-    assert got == Counter({
-        ("by-id", "L1"): 1, ("id-unmatched", None): 1, ("blank-id", None): 1,
-        ("fallback", "L2"): 1, ("fallback", "L3"): 1,
-        ("crdt", None): 1, ("home", None): 1, ("no-agent", None): 1,
-    })
+    for config in (EnrichConfig(), ALL_HOT):
+        got = bag(match_ledger(p, l, config), "src_txn_id", "ledger_txn_id")
+        assert got == EXPECTED_EDGES
 
 
 def test_repeated_rows_multiply(spark):
     row = {"src_txn_id": "S", "transaction_id": "T1"}
     p = payments(spark, [row, row])
     l = ledger(spark, [{"txn_id": "L1", "source_transaction_id": "T1"}] * 3)
-    assert bag(match_ledger(p, l), "src_txn_id", "ledger_txn_id") == Counter({("S", "L1"): 6})
+    for config in (EnrichConfig(), ALL_HOT):
+        assert bag(match_ledger(p, l, config), "src_txn_id", "ledger_txn_id") == Counter({("S", "L1"): 6})
+
+
+def test_hot_ids_are_found_from_the_ledger(spark):
+    l = ledger(spark, [{"source_transaction_id": "T1"}] * 5 + [{"source_transaction_id": "T2"}, {}])
+    config = EnrichConfig(ledger_hot_key_rows=4, hot_key_sample=1.0)
+    assert sorted(r.hot_id for r in hot_ledger_ids(l, config).collect()) == ["T1"]
+
+
+def test_hot_path_matches_oracle_on_odd_tables(spark, data_root):
+    folder = f"{data_root}/odd"
+    p, l = scan_table(spark, folder, "payments"), scan_table(spark, folder, "ledger")
+    config = EnrichConfig(ledger_hot_key_rows=2, hot_key_sample=1.0, hot_key_buckets=4)
+    got = match_ledger(p, l, config).select(*MATCH_VIEW)
+    assert diff(got, duckdb_over(folder), sql_text("match_ledger")) is None
 
 
 def test_lookup_arms(spark):
@@ -128,7 +154,7 @@ ref_rows = st.lists(
 
 
 def _label(rows, prefix, field):
-    # Repeat the first row so that exact repeats are always present.
+    # Repeat the first row (under a new label) so that repeated keys are always present.
     rows = rows + rows[:1]
     return [{**row, field: f"{prefix}{i}"} for i, row in enumerate(rows)]
 
@@ -138,8 +164,9 @@ def _label(rows, prefix, field):
 def test_match_ledger_equals_literal_join(spark, prow, lrow):
     p = payments(spark, _label(prow, "S", "src_txn_id"))
     l = ledger(spark, [{**row, "txn_id": f"L{i}"} for i, row in enumerate(lrow)] or [{"txn_id": "L"}])
-    got = bag(match_ledger(p, l), "src_txn_id", "ledger_txn_id")
-    assert got == bag(literal_match(p, l), "src_txn_id", "ledger_txn_id")
+    expected = bag(literal_match(p, l), "src_txn_id", "ledger_txn_id")
+    for config in (EnrichConfig(), ALL_HOT):
+        assert bag(match_ledger(p, l, config), "src_txn_id", "ledger_txn_id") == expected
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -95,6 +95,12 @@ class EnrichConfig:
     # 1 KiB) are broadcast; larger ones are joined by shuffle, with missing
     # keys spread over all partitions.
     max_broadcast_rows: int = 100_000
+    # A ledger id held by at least this many ledger rows is matched by a
+    # salted join over ``hot_key_buckets`` buckets instead of one task. Hot
+    # ids are found in a ``hot_key_sample`` fraction of the ledger ids.
+    ledger_hot_key_rows: int = 1_000_000
+    hot_key_sample: float = 0.01
+    hot_key_buckets: int = 256
 
 
 DEFAULT_CONFIG = EnrichConfig()

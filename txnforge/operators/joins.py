@@ -5,6 +5,9 @@
   column that is 0 on every matchable row and a deterministic hash bucket on
   unmatchable ones. Being deterministic, a retried task rebuilds exactly the
   same partitions after an executor loss.
+* ``match_ledger`` also splits ledger ids held by very many ledger rows off
+  into a salted join, since adaptive execution can only split the preserved
+  side of a left outer join.
 * ``lookup_join`` left-joins a large frame to a lookup table. The table is
   broadcast only after its row count is checked against a bound; above the
   bound it is a shuffle join, where adaptive execution splits partitions of
@@ -43,9 +46,19 @@ def spread_missing_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     evenly over however many partitions the join uses.
     """
     missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    identity = [c for c in PAYMENT_IDENTITY if c in df.columns] or df.columns
-    content = F.xxhash64(*[F.col(f"`{c}`") for c in identity])
-    return df.withColumn(SPREAD, F.when(missing, content).otherwise(F.lit(0).cast("long")))
+    return df.withColumn(SPREAD, F.when(missing, row_hash(df)).otherwise(F.lit(0).cast("long")))
+
+
+def row_hash(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """A deterministic 64-bit hash of a row and the partition it is read in.
+
+    Exact repeats read in different partitions (a file delivered twice) get
+    different values; the value depends on which rows a partition holds, not
+    on their order, so a recomputed partition gets the same values.
+    """
+    if columns is None:
+        columns = [c for c in PAYMENT_IDENTITY if c in df.columns] or df.columns
+    return F.xxhash64(*[F.col(f"`{c}`") for c in columns], F.spark_partition_id())
 
 
 def _matchable_marker(keys: list[str]) -> Column:
@@ -101,6 +114,19 @@ def ledger_match_key(payments: DataFrame, config: EnrichConfig = DEFAULT_CONFIG)
     return F.coalesce(F.col("transaction_id"), fallback)
 
 
+def hot_ledger_ids(ledger: DataFrame, config: EnrichConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ledger ids held by at least ``config.ledger_hot_key_rows`` rows, as column ``hot_id``.
+
+    Found from a sample of the id column, so every id returned occurs in the
+    ledger; an id sampled at half its expected count or more is taken.
+    """
+    fraction = config.hot_key_sample
+    ids = ledger.select(F.col("source_transaction_id").alias("hot_id")).where(F.col("hot_id").isNotNull())
+    sampled = ids if fraction >= 1.0 else ids.sample(fraction=fraction, seed=17)
+    least = max(1, int(config.ledger_hot_key_rows * min(fraction, 1.0) / 2))
+    return sampled.groupBy("hot_id").count().where(F.col("count") >= least).select("hot_id")
+
+
 def match_ledger(
     payments: DataFrame, ledger: DataFrame, config: EnrichConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -112,13 +138,34 @@ def match_ledger(
     row, or once with NULL ledger columns; repeated rows multiply. The result
     has the payment columns under their names, then the ledger columns
     prefixed ``ledger_``.
+
+    Payments whose id is hot in the ledger (``hot_ledger_ids``) always have
+    matches, so they are joined by an inner join on (id, salt): each such
+    ledger row goes to one of ``hot_key_buckets`` buckets and each such
+    payment to all of them, which yields every pair exactly once while no task
+    holds more than a bucket of one id. All other payments take the left join.
     """
     key, lkey, lspread = "_match_key", "ledger_source_transaction_id", "_ledger_spread"
     p = spread_missing_keys(payments.withColumn(key, ledger_match_key(payments, config)), [key])
     l = ledger.toDF(*[f"ledger_{c}" for c in ledger.columns]).withColumn(
         lspread, _matchable_marker([lkey])
     )
-    joined = p.join(l, (F.col(key) == F.col(lkey)) & (F.col(SPREAD) == F.col(lspread)), "left")
-    return joined.select(
-        *[f"`{c}`" for c in payments.columns], *[f"`ledger_{c}`" for c in ledger.columns]
-    )
+    out_cols = [*[f"`{c}`" for c in payments.columns], *[f"`ledger_{c}`" for c in ledger.columns]]
+    # The hot ids are few by construction (each holds many ledger rows), and
+    # their count is bounded before they are used as plan constants.
+    found = hot_ledger_ids(ledger, config).limit(config.max_broadcast_rows + 1).collect()
+    if len(found) > config.max_broadcast_rows:
+        raise ValueError("more hot ledger ids than max_broadcast_rows; raise ledger_hot_key_rows")
+    hot_ids = [row.hot_id for row in found]
+    match = (F.col(key) == F.col(lkey)) & (F.col(SPREAD) == F.col(lspread))
+    if not hot_ids:
+        return p.join(l, match, "left").select(*out_cols)
+
+    is_hot_p, is_hot_l = F.col(key).isin(hot_ids), F.col(lkey).isin(hot_ids)
+    cold = p.where(~F.coalesce(is_hot_p, F.lit(False))).join(l.where(~F.coalesce(is_hot_l, F.lit(False))), match, "left")
+    buckets = config.hot_key_buckets
+    hot_p = p.where(is_hot_p).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    hot_l = l.where(is_hot_l)
+    hot_l = hot_l.withColumn("_lsalt", F.pmod(row_hash(hot_l, hot_l.columns), F.lit(buckets)).cast("int"))
+    hot_pairs = hot_p.join(hot_l, (F.col(key) == F.col(lkey)) & (F.col("_salt") == F.col("_lsalt")), "inner")
+    return cold.select(*out_cols).unionByName(hot_pairs.select(*out_cols))
