@@ -76,16 +76,16 @@ def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
 class CatalogNames:
     """Database and table names of the daily load's inputs and report table."""
 
-    ledger_db: str = "esdl_stg_db"
-    ledger_table: str = "esdl_stg_table"
-    payments_db: str = "cert_pay_db"
-    payments_table: str = "cert_pay_table"
-    ref_db: str = "esdl_ref_db"
-    ref_table: str = "esdl_ref_table"
-    report_db: str = "aml_report_db"
-    report_table: str = "aml_report_table"
-    account_open_db: str = "open_date_db"
-    account_open_table: str = "open_date_table"
+    ledger_db: str = "aml_staging"
+    ledger_table: str = "transaction_ledger"
+    payments_db: str = "aml_staging"
+    payments_table: str = "staged_payments"
+    ref_db: str = "aml_reference"
+    ref_table: str = "ref_codes"
+    report_db: str = "aml_report"
+    report_table: str = "transaction_records"
+    account_open_db: str = "aml_registers"
+    account_open_table: str = "account_open"
 
     def qualified(self, role: str) -> str:
         return f"{getattr(self, role + '_db')}.{getattr(self, role + '_table')}"
