@@ -123,3 +123,21 @@ def test_stream_restart_neither_loses_nor_repeats(spark, folder, tmp_path):
     got = spark.read.parquet(out)
     expected = enrich_payments(payments, ledger, ref_codes, D)
     assert rows(got, expected.columns) == rows(expected, expected.columns)
+
+
+def test_stream_starts_before_any_file_arrives(spark, folder, tmp_path):
+    ledger = scan_table(spark, folder, "ledger")
+    ref_codes = scan_table(spark, folder, "ref_codes")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    query = start_enrich_stream(spark, str(landing), ledger, ref_codes, out, checkpoint, D,
+                                available_now=False, trigger_interval="1 second")
+    try:
+        scan_table(spark, folder, "payments").write.mode("append").parquet(str(landing))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    payments = scan_table(spark, folder, "payments")
+    expected = enrich_payments(payments, ledger, ref_codes, D)
+    assert rows(spark.read.parquet(out), expected.columns) == rows(expected, expected.columns)

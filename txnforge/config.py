@@ -99,7 +99,7 @@ class EnrichConfig:
     # salted join over ``hot_key_buckets`` buckets instead of one task. Hot
     # ids are found in a ``hot_key_sample`` fraction of the ledger ids.
     ledger_hot_key_rows: int = 1_000_000
-    hot_key_sample: float = 0.01
+    hot_key_sample: float = 0.001
     hot_key_buckets: int = 256
 
 

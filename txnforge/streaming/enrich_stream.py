@@ -13,22 +13,27 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnforge.config import DEFAULT_CONFIG, EnrichConfig
 from txnforge.plans.enrich import enrich_payments
 from txnforge.schemas import PAYMENTS
-from txnforge.sources.scan import resolve_columns, conform_frame
+from txnforge.sources.scan import conform_frame, resolve_columns
 
 
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the payment files under ``source``, bound to the payment schema.
 
     The schema of the files already present is checked first, so a missing
-    column fails the query before it starts.
+    column fails the query before it starts; with no file present yet the
+    stream reads files under the fixed payment schema.
     """
-    present = spark.read.parquet(source).schema
+    try:
+        present = spark.read.parquet(source).schema
+    except AnalysisException:
+        present = PAYMENTS
     resolve_columns(present, PAYMENTS, source)
     reader = spark.readStream.schema(present)
     if max_files_per_trigger:
@@ -47,11 +52,12 @@ def start_enrich_stream(
     config: EnrichConfig = DEFAULT_CONFIG,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    trigger_interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start enriching arriving payment files into ``output``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps polling for new files.
+    otherwise it polls for new files every ``trigger_interval``.
     """
     records = enrich_payments(
         payment_stream(spark, source, max_files_per_trigger), ledger, ref_codes, processing_date, config
@@ -62,5 +68,5 @@ def start_enrich_stream(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
