@@ -94,6 +94,23 @@ def test_catalog_load(spark, folder):
     assert set(dates_in(report)) == {D, D - dt.timedelta(days=1)}
 
 
+def test_catalog_load_with_empty_payments_empties_its_date(spark, folder, tmp_path):
+    names = daily.CatalogNames(ledger_db="e_stage", payments_db="e_pay", ref_db="e_ref", report_db="e_report",
+                               account_open_db="e_open")
+    empty = str(tmp_path / "no_payments")
+    spark.read.parquet(f"{folder}/payments.parquet").limit(0).write.parquet(empty)
+    for role, location in (("payments", f"{folder}/payments.parquet"), ("ledger", f"{folder}/ledger.parquet"),
+                           ("ref", f"{folder}/ref_codes.parquet")):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {getattr(names, role + '_db')}")
+        spark.sql(f"CREATE TABLE {names.qualified(role)} USING parquet LOCATION '{location}'")
+    daily.run_catalog_load(spark, names, D)
+    daily.run_catalog_load(spark, names, D - dt.timedelta(days=1))
+    spark.sql(f"DROP TABLE {names.qualified('payments')}")
+    spark.sql(f"CREATE TABLE {names.qualified('payments')} USING parquet LOCATION '{empty}'")
+    report = daily.run_catalog_load(spark, names, D)
+    assert set(dates_in(report)) == {D - dt.timedelta(days=1)}
+
+
 def test_catalog_load_fails_on_a_missing_table(spark):
     names = daily.CatalogNames(payments_db="no_such_db", report_db="t_never")
     with pytest.raises(Exception):
@@ -141,3 +158,18 @@ def test_stream_starts_before_any_file_arrives(spark, folder, tmp_path):
     payments = scan_table(spark, folder, "payments")
     expected = enrich_payments(payments, ledger, ref_codes, D)
     assert rows(spark.read.parquet(out), expected.columns) == rows(expected, expected.columns)
+
+
+def test_empty_payments_leave_an_empty_partition(spark, folder, tmp_path):
+    out = str(tmp_path / "records")
+    daily.run_daily_load(spark, folder, out, D)
+    before = daily.run_daily_load(spark, folder, out, D - dt.timedelta(days=1))
+    kept = rows(before.where(F.col("processing_date") != F.lit(D)))
+    empty = tmp_path / "empty_feed"
+    empty.mkdir()
+    for table in ("ledger", "ref_codes"):
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(str(empty / f"{table}.parquet"))
+    spark.read.parquet(f"{folder}/payments.parquet").limit(0).write.parquet(str(empty / "payments.parquet"))
+    after = daily.run_daily_load(spark, str(empty), out, D)
+    assert set(dates_in(after)) == {D - dt.timedelta(days=1)}
+    assert rows(after) == kept

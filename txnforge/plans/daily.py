@@ -17,7 +17,13 @@ from txnforge.config import DEFAULT_CONFIG, EnrichConfig
 from txnforge.operators.conform import conform_schema
 from txnforge.plans.enrich import enrich_payments, enrich_payments_for_dates
 from txnforge.sources.scan import read_catalog_table, scan_table
-from txnforge.sources.sink import read_records, save_records_table, write_records
+from txnforge.sources.sink import (
+    clear_partitions,
+    clear_table_partitions,
+    read_records,
+    save_records_table,
+    write_records,
+)
 
 
 def daily_records(
@@ -43,12 +49,25 @@ def run_daily_load(
     processing_date: dt.date | str,
     config: EnrichConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Write one date's records under ``output``; returns the folder read back."""
+    """Write one date's records under ``output``; returns the folder read back.
+
+    With no staged payments the date's partition is replaced by an empty one.
+    """
     payments, ledger, ref_codes = load_inputs(spark, tables_dir)
-    write_records(daily_records(payments, ledger, ref_codes, processing_date, config), output)
+    _write(spark, payments, daily_records(payments, ledger, ref_codes, processing_date, config),
+           output, [processing_date])
     return read_records(spark, output)
 
 
+def _write(spark: SparkSession, payments: DataFrame, records: DataFrame, output: str, days) -> None:
+    # Every staged payment yields at least one record per date, so records
+    # are empty exactly when payments are; checking payments reads one row.
+    if payments.isEmpty():
+        clear_partitions(spark, output, days)
+    else:
+        write_records(records, output)
+
+
 def run_backfill(
     spark: SparkSession,
     tables_dir: str,
@@ -63,7 +82,7 @@ def run_backfill(
     """
     payments, ledger, ref_codes = load_inputs(spark, tables_dir)
     records = conform_schema(enrich_payments_for_dates(payments, ledger, ref_codes, processing_dates, config))
-    write_records(records, output)
+    _write(spark, payments, records, output, processing_dates)
     return read_records(spark, output)
 
 
@@ -109,5 +128,8 @@ def run_catalog_load(
     records = daily_records(payments, ledger, ref_codes, processing_date, config)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{names.report_db}`")
     report = names.qualified("report")
-    save_records_table(records, report)
+    if spark.catalog.tableExists(report) and payments.isEmpty():
+        clear_table_partitions(spark, report, [processing_date])
+    else:
+        save_records_table(records, report)
     return spark.table(report)

@@ -321,8 +321,8 @@ def backfill_processing_dates(spark: SparkSession, tables_dir: str) -> DataFrame
 def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's payment files through the enrichment and read the output back.
 
-    The source is the glob ``payments*.parquet``, so payment files that land
-    in the folder later are picked up by the next run from its checkpoint.
+    The source is the glob ``payments*.parquet``; each call uses a fresh output
+    and checkpoint folder and stops once the files present are processed.
     """
     ledger = scan_table(spark, tables_dir, "ledger")
     ref_codes = scan_table(spark, tables_dir, "ref_codes")

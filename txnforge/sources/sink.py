@@ -9,6 +9,10 @@ readers skip, so the next run of the same date still yields one copy.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnforge.schemas import TRANSACTION_RECORD
@@ -26,6 +30,43 @@ def write_records(records: DataFrame, path: str, partition_column: str = PARTITI
     )
 
 
+def clear_partitions(
+    spark: SparkSession, path: str, days: Sequence[dt.date | str], partition_column: str = PARTITION_COLUMN
+) -> None:
+    """Replace the given dates' partitions under ``path`` with no rows.
+
+    A run with no input rows writes no files, which dynamic overwrite cannot
+    turn into an empty partition; this issues a static partition overwrite
+    with an empty query through a temporary external table over the folder,
+    so Spark itself replaces each date's files. The table is dropped after
+    (its files stay).
+    """
+    fields = [f for f in TRANSACTION_RECORD.fields if f.name != partition_column]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    table = f"txnforge_clear_{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE `{table}` ({columns}, `{partition_column}` date) USING parquet "
+        f"PARTITIONED BY (`{partition_column}`) LOCATION '{path}'"
+    )
+    try:
+        clear_table_partitions(spark, f"`{table}`", days, partition_column)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+
+
+def clear_table_partitions(
+    spark: SparkSession, table: str, days: Sequence[dt.date | str], partition_column: str = PARTITION_COLUMN
+) -> None:
+    """Replace the given dates' partitions of a partitioned record table with no rows."""
+    fields = [f for f in spark.table(table).schema.fields if f.name != partition_column]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+    for day in days:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_column}` = DATE'{day}') "
+            f"SELECT {nothing} FROM VALUES (1) AS t(one) WHERE false"
+        )
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a record folder back under the contract schema (column order as stored)."""
     return spark.read.schema(TRANSACTION_RECORD).parquet(path)
