@@ -153,16 +153,18 @@ def match_ledger(
     out_cols = [*[f"`{c}`" for c in payments.columns], *[f"`ledger_{c}`" for c in ledger.columns]]
     # The hot ids are few by construction (each holds many ledger rows), and
     # their count is bounded before they are used as plan constants.
-    found = hot_ledger_ids(ledger, config).limit(config.max_broadcast_rows + 1).collect()
-    if len(found) > config.max_broadcast_rows:
-        raise ValueError("more hot ledger ids than max_broadcast_rows; raise ledger_hot_key_rows")
+    found = hot_ledger_ids(ledger, config).limit(config.max_hot_ids + 1).collect()
+    if len(found) > config.max_hot_ids:
+        raise ValueError("more hot ledger ids than max_hot_ids; raise ledger_hot_key_rows")
     hot_ids = [row.hot_id for row in found]
     match = (F.col(key) == F.col(lkey)) & (F.col(SPREAD) == F.col(lspread))
     if not hot_ids:
         return p.join(l, match, "left").select(*out_cols)
 
     is_hot_p, is_hot_l = F.col(key).isin(hot_ids), F.col(lkey).isin(hot_ids)
-    cold = p.where(~F.coalesce(is_hot_p, F.lit(False))).join(l.where(~F.coalesce(is_hot_l, F.lit(False))), match, "left")
+    cold_p = p.where(~F.coalesce(is_hot_p, F.lit(False)))
+    cold_l = l.where(~F.coalesce(is_hot_l, F.lit(False)))
+    cold = cold_p.join(cold_l, match, "left")
     buckets = config.hot_key_buckets
     hot_p = p.where(is_hot_p).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     hot_l = l.where(is_hot_l)
