@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,18 @@ def test_conformed_record_meets_the_contract(spark):
     assert (row.acct_to_cad_rate, row.txn_to_acct_rate, row.txn_to_cad_rate) == ("1", "1", "1")
     assert row.txn_status_code == "ACSC" and row.fx_rate_exchange_rate is None
     assert (row.addl_field_10, row.addl_field_7, row.addl_field_8, row.addl_field_9) == ("CR1", "D", "C", "PASS")
+
+
+def test_zoned_timestamps_become_utc_wall_clock(spark, folder):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+        # Stored as an instant, 2024-07-01 04:30 UTC, in a zoned timestamp column.
+        zoned = payments(spark, [{"src_txn_id": "S1", "amount": 1.0}]).withColumn(
+            "acceptance_date_time", F.timestamp_micros(F.lit(1719808200000000))
+        )
+        zoned.write.parquet(f"{folder}/zoned")
+        got = typed_scan(spark, f"{folder}/zoned", PAYMENTS, "payments").collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got.acceptance_date_time == dt.datetime(2024, 7, 1, 4, 30)
