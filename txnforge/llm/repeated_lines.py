@@ -1,7 +1,7 @@
 """Removal of lines that recur across documents, also where some of their fields vary.
 
 Lines are sorted into a tree of fixed depth: by their number of words, then by
-their first words, where a word with a digit counts as a variable field. The
+their first words, where a number counts as a variable field. The
 lines of a leaf share a template: the words that most of them have at each
 place, with the other places left open. A line follows the template if it agrees
 with it at enough places. Templates that enough documents follow are dropped.
@@ -19,15 +19,15 @@ FIELD = "<*>"
 
 def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
     """The lines of at least ``min_words`` words: doc_id, text_key, at, words, leaf and line (hashes)."""
-    words = lambda line: F.split(F.regexp_replace(F.trim(line), r"[^\s]*[0-9][^\s]*", FIELD), r"\s+")
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = docs.select("doc_id", F.xxhash64(utf8()).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    split = lines.select("doc_id", "text_key", "at", words(F.col("line")).alias("words")).filter(F.size("words") >= min_words)
-    return split.select("*", F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"), F.xxhash64("words").alias("line"))
+    split = lines.select("doc_id", "text_key", "at", F.split(F.regexp_replace(F.trim("line"), "[0-9]+", FIELD), " ").alias("words"))
+    return split.filter(F.size("words") >= min_words).select(
+        "*", F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"), F.xxhash64("words").alias("line"))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = 5, min_words: int = 4, depth: int = 4,
-                    agreement: float = 0.7) -> DataFrame:
+                    agreement: float = 0.7, broadcast_leaves: int = 500_000) -> DataFrame:
     """Hashes ``leaf`` and ``line`` of the distinct lines whose template recurs in at least ``min_documents`` texts.
 
     Exact copies of a text count once.
@@ -37,8 +37,12 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, min_words: int = 4,
     leaves = counted.groupBy("leaf").agg(F.sum("texts").alias("leaf_texts"), F.count("*").alias("variants"))
     # Only a leaf with several variants, of which enough documents have one, can hold a template with open places.
     shared = leaves.filter((F.col("leaf_texts") >= min_documents) & (F.col("variants") > 1)).select("leaf", "leaf_texts")
+    shared = saved(shared)
     variants = counted.join(shared, "leaf")
-    examples = lines.join(shared.select("leaf"), "leaf").groupBy("leaf", "line").agg(F.first("words").alias("words"))
+    keys = shared.select("leaf")
+    # Few leaves are shared as a rule: then the lines needn't cross the network to find out which are theirs.
+    keys = F.broadcast(keys) if keys.limit(broadcast_leaves + 1).count() <= broadcast_leaves else keys
+    examples = lines.join(keys, "leaf").groupBy("leaf", "line").agg(F.first("words").alias("words"))
     places = saved(
         examples.join(variants, ["leaf", "line"])
         .select("leaf", "line", "texts", "leaf_texts", F.posexplode("words").alias("place", "word"))
