@@ -181,7 +181,8 @@ def train(docs: DataFrame, max_texts: int = 20_000) -> Trees:
     sample = bounded_sample(docs.select("doc_id", "text").filter(r"text rlike '@|[0-9]{3}'"), max_texts)
     found = sample.mapInPandas(examples, "x array<double>, y boolean").toPandas()
     found = found.iloc[np.argsort(pd.util.hash_array(found["x"].astype(str).to_numpy()), kind="stable")]  # whatever the order of tasks
-    return boost(np.array(found["x"].tolist(), dtype=float).reshape(len(found), -1), found["y"].to_numpy(dtype=float))
+    width = len(describe(" ", (0, 0, 1)))
+    return boost(np.array(found["x"].tolist(), dtype=float).reshape(len(found), width), found["y"].to_numpy(dtype=float))
 
 
 def all_spans(text: str, model: Trees) -> tuple[list[Span], list[Span]]:
