@@ -7,6 +7,7 @@ rules, each of which is an ordered run of identifiers that stands for a licence.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,15 @@ def _sentences(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"(?<=[^\s.:;!?])[ \t]*\r?\n[ \t]*(?=\p{Ll})", " "), r"[\r\n]+|(?<=[\p{L}\p{N})][.!?:])\s+")
 
 
+def _marks(sentences: Sequence[str]) -> list[str]:
+    """A few words, long and so rare ones, such that each of the normalised sentences contains at least one."""
+    marks, left = [], list(sentences)
+    while left:
+        marks.append(max({w for s in left for w in s.split()}, key=lambda w: (min(len(w), 7), sum(w in s for s in left), w)))
+        left = [s for s in left if marks[-1] not in s]
+    return marks
+
+
 def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES,
                   rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> DataFrame:
     """The licences that every whole text names.
@@ -83,10 +93,12 @@ def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES,
     order of the text). A rule applies where its sentences follow each other with no other known sentence between;
     a rule that is part of a longer one that applies is left out. A null or empty text names no licence.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(list(sentences.items()), "id string, text string").select("id", _normalised(F.col("text")).alias("text"))
-    by_text = F.create_map(*(F.lit(x) for row in known.collect() for x in (row["text"], row["id"])))  # as many as ``sentences``
-    found = F.filter(F.transform(_sentences(F.coalesce(F.col("text"), F.lit(""))), lambda s: F.element_at(by_text, _normalised(s))), F.isnotnull)
+    known = {" ".join(re.findall("[a-z0-9]+", text.lower())): name for name, text in sentences.items()}
+    by_text = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    found = F.filter(F.transform(_sentences(text), lambda s: F.element_at(by_text, _normalised(s))), F.isnotnull)
+    # Only texts with a word of a known sentence are worth cutting into sentences.
+    found = F.when(F.lower(text).rlike("|".join(_marks(list(known)))), found).otherwise(F.array().cast("array<string>"))
     run = lambda ids: "\n" + "\n".join(ids) + "\n"
     in_order = F.concat(F.lit("\n"), F.array_join("sentences", "\n"), F.lit("\n"))
     names = []
