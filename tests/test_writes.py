@@ -94,6 +94,21 @@ def test_catalog_load(spark, folder):
     assert set(dates_in(report)) == {D, D - dt.timedelta(days=1)}
 
 
+def test_catalog_load_keeps_other_dates_of_a_table_made_by_ddl(spark, folder):
+    names = daily.CatalogNames(ledger_db="d_stage", payments_db="d_pay", ref_db="d_ref", report_db="d_report")
+    for role, table in (("payments", "payments"), ("ledger", "ledger"), ("ref", "ref_codes")):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{getattr(names, role + '_db')}`")
+        spark.sql(f"CREATE TABLE {names.qualified(role)} USING parquet LOCATION '{folder}/{table}.parquet'")
+    fields = daily.daily_records(*daily.load_inputs(spark, folder), D).schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    spark.sql(f"CREATE DATABASE `{names.report_db}`")
+    spark.sql(f"CREATE TABLE {names.qualified('report')} ({columns}) USING parquet PARTITIONED BY (processing_date)")
+    for day in (D - dt.timedelta(days=1), D, D):
+        report = daily.run_catalog_load(spark, names, day)
+    assert set(dates_in(report)) == {D, D - dt.timedelta(days=1)}
+    assert rows(report.where(F.col("processing_date") == F.lit(D))) == rows(daily.daily_records(*daily.load_inputs(spark, folder), D))
+
+
 def test_catalog_load_with_empty_payments_empties_its_date(spark, folder, tmp_path):
     names = daily.CatalogNames(ledger_db="e_stage", payments_db="e_pay", ref_db="e_ref", report_db="e_report",
                                account_open_db="e_open")

@@ -107,7 +107,7 @@ class CatalogNames:
     account_open_table: str = "account_open"
 
     def qualified(self, role: str) -> str:
-        return f"{getattr(self, role + '_db')}.{getattr(self, role + '_table')}"
+        return f"`{getattr(self, role + '_db')}`.`{getattr(self, role + '_table')}`"
 
 
 def run_catalog_load(
@@ -131,5 +131,5 @@ def run_catalog_load(
     if spark.catalog.tableExists(report) and payments.isEmpty():
         clear_table_partitions(spark, report, [processing_date])
     else:
-        save_records_table(records, report)
+        save_records_table(records, report, processing_date)
     return spark.table(report)

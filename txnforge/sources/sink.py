@@ -30,6 +30,11 @@ def write_records(records: DataFrame, path: str, partition_column: str = PARTITI
     )
 
 
+def _quoted(text: str) -> str:
+    """The text as it stands between single quotes in a statement."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def clear_partitions(
     spark: SparkSession, path: str, days: Sequence[dt.date | str], partition_column: str = PARTITION_COLUMN
 ) -> None:
@@ -46,7 +51,7 @@ def clear_partitions(
     table = f"txnforge_clear_{uuid.uuid4().hex}"
     spark.sql(
         f"CREATE TABLE `{table}` ({columns}, `{partition_column}` date) USING parquet "
-        f"PARTITIONED BY (`{partition_column}`) LOCATION '{path}'"
+        f"PARTITIONED BY (`{partition_column}`) LOCATION '{_quoted(path)}'"
     )
     try:
         clear_table_partitions(spark, f"`{table}`", days, partition_column)
@@ -72,21 +77,27 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRANSACTION_RECORD).parquet(path)
 
 
-def save_records_table(records: DataFrame, table: str, partition_column: str = PARTITION_COLUMN) -> None:
-    """Save records to a catalog table partitioned by date, replacing only their dates.
+def save_records_table(
+    records: DataFrame, table: str, day: dt.date | str, partition_column: str = PARTITION_COLUMN
+) -> None:
+    """Save one date's records to a catalog table partitioned by date, replacing only that date.
 
-    The first run creates the table with dynamic partition overwrite stored
-    as a table option, so every later overwrite of it replaces partitions
-    rather than the whole table. Later runs insert by the table's column order.
+    The table is created empty if it doesn't exist, so a run stopped part-way can be repeated. The partition to
+    replace is named in the statement: whoever created the table, and with which options, other dates stay.
     """
     spark = records.sparkSession
-    if not spark.catalog.tableExists(table):
-        (
-            records.write.format("parquet")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_column)
-            .saveAsTable(table)
+    fields = [f for f in records.schema.fields if f.name != partition_column]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, `{partition_column}` date) USING parquet "
+        f"PARTITIONED BY (`{partition_column}`)"
+    )
+    view = f"txnforge_records_{uuid.uuid4().hex}"
+    names = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != partition_column)
+    records.createTempView(view)
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_column}` = DATE'{day}') SELECT {names} FROM `{view}`"
         )
-        return
-    order = spark.table(table).columns
-    records.select(*order).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    finally:
+        spark.catalog.dropTempView(view)
