@@ -3,12 +3,14 @@
 Groups of equal texts are put in order and dealt out as contiguous runs. The
 smallest capacity under which the runs fit into the shards is found by binary
 search over capacities; each one is checked greedily, by filling shard after
-shard. Sizes stay in Spark: a step of the search looks up, for many capacities
-at once, the last group that still fits.
+shard. Sizes stay in Spark: the search works on a table of bounded size that
+tells where the last group before each of many places ends. Wherever the table
+is too coarse to decide, it is made finer, which takes a few passes.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +39,8 @@ def _in_order(docs: DataFrame) -> DataFrame:
     sized = docs.select("doc_id", (F.octet_length(utf8()) + 1).cast("long").alias("size"),
                         F.crc32(utf8()).alias("text_crc32"), F.unhex(F.sha2(utf8(), 256)).alias("digest"))
     firsts = sized.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    ordered = sized.join(firsts, "digest").repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    # Saved, since finding the ranges reads the rows once more.
+    ordered = saved(sized.join(firsts, "digest")).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     ordered = ordered.withColumn("part", F.spark_partition_id()).select("part", *_ORDER, "size", "text_crc32")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema)
     ordered = saved(ordered.mapInPandas(_running_totals, f"{fields}, row long, end long"))
@@ -52,37 +55,63 @@ def _in_order(docs: DataFrame) -> DataFrame:
 
 
 def _last_ends(groups: DataFrame, limits: np.ndarray) -> np.ndarray:
-    """For each limit, where the last group ends that ends at or before it (0: none does)."""
+    """For each of the sorted limits, where the last group ends that ends at or before it (0: none does)."""
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = np.zeros(len(limits), dtype=np.int64)
         for frame in frames:
-            ends = np.concatenate([[0], np.sort(frame["end"].to_numpy(dtype=np.int64))])
-            best = np.maximum(best, ends[np.searchsorted(ends, limits, side="right") - 1])
-        yield pd.DataFrame({"i": np.arange(len(limits)), "end": best})
+            at = np.searchsorted(limits, frame["end"].to_numpy(dtype=np.int64))
+            yield frame.assign(i=at).groupby("i", as_index=False)["end"].max()
 
-    found = groups.select("end").mapInPandas(look_up, "i int, end long").groupBy("i").agg(F.max("end")).collect()
     result = np.zeros(len(limits), dtype=np.int64)
-    for i, end in found:
+    for i, end in groups.select("end").mapInPandas(look_up, "i int, end long").groupBy("i").agg(F.max("end")).collect():
         result[i] = end
-    return result
-
-
-def _cuts(groups: DataFrame, total: int, largest: int, shards: int, tried_at_once: int) -> list[int]:
+    return np.maximum.accumulate(result)
+
+
+def _fill(capacity: int, shards: int, limits: np.ndarray, ends: np.ndarray, hopeful: bool) -> list[int]:
+    """Where all shards but the last end when each takes all groups that fit: at most (``hopeful``) or at least."""
+    cuts = [0]
+    for _ in range(shards - 1):
+        full = min(cuts[-1] + capacity, int(limits[-1]))
+        i = int(np.searchsorted(limits, full))  # the first limit that isn't below
+        known = ends[i] <= full
+        cuts.append(int(ends[i]) if known else full if hopeful else int(ends[i - 1]))
+    return cuts[1:]
+
+
+def _undecided(low: int, high: int, shards: int, limits: np.ndarray, ends: np.ndarray) -> set[int]:
+    """The gaps before limits i in which a shard may end, under capacities from ``low`` to ``high``."""
+    spans, gaps = {(0, 0)}, set()
+    for _ in range(shards - 1):
+        reached = set()
+        for first, last in spans:
+            a, b = np.searchsorted(limits, [min(first + low, limits[-1]), min(last + high, limits[-1])])
+            reached.add((int(ends[max(a - 1, 0)]),) * 2)
+            for i in a + np.flatnonzero(ends[a : b + 1] > limits[np.maximum(np.arange(a, b + 1) - 1, 0)]):
+                reached.add((int(limits[i - 1]) + 1, int(ends[i])))
+                gaps.add(int(i))
+        spans = reached
+    return {i for i in gaps if limits[i] - limits[i - 1] > 1}
+
+
+def _cuts(groups: DataFrame, total: int, largest: int, shards: int, places: int) -> list[int]:
     """Where all shards but the last end, under the smallest capacity that suffices."""
     low = max(-(-total // shards), largest)  # no capacity below can hold the groups
     high = min(total, -(-total // shards) + largest)  # a shard is left only when less than the largest group still fits
+    limits = np.unique(np.linspace(0, total, places).astype(np.int64))
     while True:
-        capacities = np.unique(np.linspace(low, high, tried_at_once).astype(np.int64))
-        ends = [np.zeros(len(capacities), dtype=np.int64)]
-        for _ in range(shards - 1):
-            ends.append(_last_ends(groups, ends[-1] + capacities))
-        enough = int(np.argmax(total - ends[-1] <= capacities))
-        if enough == 0 or capacities[enough] - capacities[enough - 1] == 1:
-            return [int(e[enough]) for e in ends[1:]]
-        low, high = int(capacities[enough - 1]) + 1, int(capacities[enough])
-
-
-def assign_shards(docs: DataFrame, shards: int = 8, tried_at_once: int = 512) -> DataFrame:
+        ends = _last_ends(groups, limits)
+        fill = lambda capacity, hopeful: _fill(capacity, shards, limits, ends, hopeful)
+        enough = lambda capacity, hopeful: total - (fill(capacity, hopeful) or [0])[-1] <= capacity
+        tried = range(low, high)
+        low, high = (low + bisect_left(tried, True, key=lambda c: enough(c, hopeful)) for hopeful in (True, False))
+        if low == high and fill(low, True) == fill(low, False):
+            return fill(low, True)
+        gaps = _undecided(low, high, shards, limits, ends)
+        finer = [np.linspace(limits[i - 1], limits[i], places // len(gaps) + 3).astype(np.int64) for i in gaps]
+        limits = np.unique(np.concatenate([limits, *finer]))
+
+
+def assign_shards(docs: DataFrame, shards: int = 8, places: int = 1 << 14) -> DataFrame:
     """Put every document into one of ``shards`` shards, such that the largest shard is as small as it can be.
 
     ``docs`` needs the columns doc_id and text; others are ignored. A document's size is the UTF-8 bytes of its
@@ -96,7 +125,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, tried_at_once: int = 512) ->
     rows = saved(_in_order(docs))
     groups = saved(rows.groupBy("first_id", "digest").agg(F.max("end").alias("end"), F.max("row").alias("row"), F.sum("size").alias("size")))
     total, largest = groups.agg(F.sum("size"), F.max("size")).first()
-    cuts = _cuts(groups, total, largest, shards, tried_at_once) if total else []
+    cuts = _cuts(groups, total, largest, shards, places) if total else []
     last_row = dict(groups.filter(F.col("end").isin(cuts)).select("end", "row").collect())
     shard = sum((F.when(F.col("end") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     first_rows = F.array(F.lit(0).cast("long"), *(F.lit(last_row.get(cut, -1) + 1).cast("long") for cut in cuts))
