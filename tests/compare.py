@@ -9,6 +9,8 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, Row
 
+# Totals of floating-point amounts: their last digits depend on the order of adding.
+TOTALS = {"id_amount", "reference_amount", "unmatched_amount", "total_amount"}
 TABLES = ("payments", "ledger", "ref_codes", "party_products", "account_open")
 
 
@@ -35,14 +37,21 @@ def norm(value):
     return value
 
 
+def counted(rows, columns: list[str]) -> Counter:
+    def value(column, v):
+        return float(f"{v:.12g}") if column in TOTALS and v is not None else norm(v)
+
+    return Counter(tuple(value(c, v) for c, v in zip(columns, row)) for row in rows)
+
+
 def spark_rows(df: DataFrame, columns: list[str]) -> Counter:
-    return Counter(tuple(norm(r[c]) for c in columns) for r in df.select(*columns).collect())
+    return counted(df.select(*columns).collect(), columns)
 
 
 def sql_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], Counter]:
     rel = con.execute(sql)
     columns = [d[0] for d in rel.description]
-    return columns, Counter(tuple(norm(v) for v in row) for row in rel.fetchall())
+    return columns, counted(rel.fetchall(), columns)
 
 
 def diff(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, show: int = 3) -> str | None:

@@ -177,3 +177,12 @@ def test_lookup_institution_equals_literal_join(spark, prow, rrow):
     expected = bag(literal_lookup(p, r), "src_txn_id", "ref_target_cd")
     for config in (EnrichConfig(), SHUFFLE):
         assert bag(lookup_institution(p, r, DAY, config), "src_txn_id", "ref_target_cd") == expected
+
+
+def test_more_hot_ids_than_are_salted(spark):
+    p = payments(spark, [{"src_txn_id": str(i), "transaction_id": f"T{i % 4}"} for i in range(8)])
+    l = ledger(spark, [{"txn_id": f"L{i}", "source_transaction_id": f"T{i % 3}"} for i in range(9)])
+    config = EnrichConfig(ledger_hot_key_rows=1, hot_key_sample=1.0, hot_key_buckets=3, max_hot_ids=1)
+    rows = match_ledger(p, l, config).select("src_txn_id", "ledger_txn_id").collect()
+    expected = [(str(i), f"L{j}") for i in range(8) for j in range(9) if i % 4 == j % 3] + [("3", None), ("7", None)]
+    assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)

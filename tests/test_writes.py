@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import norm
+from txnforge.config import EnrichConfig
 from txnforge.plans import daily
 from txnforge.plans.enrich import enrich_payments
 from txnforge.schemas import TRANSACTION_RECORD
@@ -157,6 +158,19 @@ def test_stream_restart_neither_loses_nor_repeats(spark, folder, tmp_path):
     assert rows(got, expected.columns) == rows(expected, expected.columns)
 
 
+def test_stream_restarts_after_ledger_ids_became_hot(spark, folder, tmp_path):
+    payments = scan_table(spark, folder, "payments")
+    ledger = scan_table(spark, folder, "ledger")
+    ref_codes = scan_table(spark, folder, "ref_codes")
+    landing, out, checkpoint = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    hot = EnrichConfig(ledger_hot_key_rows=1, hot_key_sample=1.0, hot_key_buckets=2)
+    for i, (part, config) in enumerate(zip(payments.randomSplit([1.0, 1.0], seed=3), [EnrichConfig(), hot])):
+        part.coalesce(1).write.parquet(str(landing / f"batch{i}"))
+        start_enrich_stream(spark, str(landing / "batch*"), ledger, ref_codes, out, checkpoint, D, config).awaitTermination()
+    expected = enrich_payments(payments, ledger, ref_codes, D)
+    assert rows(spark.read.parquet(out), expected.columns) == rows(expected, expected.columns)
+
+
 def test_stream_starts_before_any_file_arrives(spark, folder, tmp_path):
     ledger = scan_table(spark, folder, "ledger")
     ref_codes = scan_table(spark, folder, "ref_codes")

@@ -101,7 +101,8 @@ class EnrichConfig:
     ledger_hot_key_rows: int = 1_000_000
     hot_key_sample: float = 0.001
     hot_key_buckets: int = 256
-    # At most this many hot ids; they become constants of the query plan.
+    # At most this many ids are salted, those with the most rows first; they
+    # become constants of the query plan.
     max_hot_ids: int = 10_000
 
 

@@ -5,9 +5,9 @@
   column that is 0 on every matchable row and a deterministic hash bucket on
   unmatchable ones. Being deterministic, a retried task rebuilds exactly the
   same partitions after an executor loss.
-* ``match_ledger`` also splits ledger ids held by very many ledger rows off
-  into a salted join, since adaptive execution can only split the preserved
-  side of a left outer join.
+* ``match_ledger`` also salts ledger ids held by very many ledger rows,
+  since adaptive execution can only split the preserved side of a left outer
+  join.
 * ``lookup_join`` left-joins a large frame to a lookup table. The table is
   broadcast only after its row count is checked against a bound; above the
   bound it is a shuffle join, where adaptive execution splits partitions of
@@ -118,13 +118,16 @@ def hot_ledger_ids(ledger: DataFrame, config: EnrichConfig = DEFAULT_CONFIG) ->
     """Ledger ids held by at least ``config.ledger_hot_key_rows`` rows, as column ``hot_id``.
 
     Found from a sample of the id column, so every id returned occurs in the
-    ledger; an id sampled at half its expected count or more is taken.
+    ledger; an id sampled at half its expected count or more is taken. If more
+    than ``config.max_hot_ids`` qualify, those with the most rows are returned.
     """
     fraction = config.hot_key_sample
     ids = ledger.select(F.col("source_transaction_id").alias("hot_id")).where(F.col("hot_id").isNotNull())
     sampled = ids if fraction >= 1.0 else ids.sample(fraction=fraction, seed=17)
     least = max(1, int(config.ledger_hot_key_rows * min(fraction, 1.0) / 2))
-    return sampled.groupBy("hot_id").count().where(F.col("count") >= least).select("hot_id")
+    return sampled.groupBy("hot_id").count().where(F.col("count") >= least).orderBy(
+        F.desc("count"), "hot_id"
+    ).limit(config.max_hot_ids).select("hot_id")
 
 
 def match_ledger(
@@ -139,11 +142,12 @@ def match_ledger(
     has the payment columns under their names, then the ledger columns
     prefixed ``ledger_``.
 
-    Payments whose id is hot in the ledger (``hot_ledger_ids``) always have
-    matches, so they are joined by an inner join on (id, salt): each such
-    ledger row goes to one of ``hot_key_buckets`` buckets and each such
-    payment to all of them, which yields every pair exactly once while no task
-    holds more than a bucket of one id. All other payments take the left join.
+    Ledger rows with a hot id (``hot_ledger_ids``) are dealt over
+    ``hot_key_buckets`` salts and each payment with such an id is repeated for
+    every salt, so no task holds more than a share of one id. Each pair still
+    meets exactly once. A hot id always has ledger rows, so the repeats that
+    meet none are dropped without losing a payment. Both inputs are read once,
+    and a stream keeps its sources when ids become hot between two runs.
     """
     key, lkey, lspread = "_match_key", "ledger_source_transaction_id", "_ledger_spread"
     p = spread_missing_keys(payments.withColumn(key, ledger_match_key(payments, config)), [key])
@@ -151,23 +155,17 @@ def match_ledger(
         lspread, _matchable_marker([lkey])
     )
     out_cols = [*[f"`{c}`" for c in payments.columns], *[f"`ledger_{c}`" for c in ledger.columns]]
-    # The hot ids are few by construction (each holds many ledger rows), and
-    # their count is bounded before they are used as plan constants.
-    found = hot_ledger_ids(ledger, config).limit(config.max_hot_ids + 1).collect()
-    if len(found) > config.max_hot_ids:
-        raise ValueError("more hot ledger ids than max_hot_ids; raise ledger_hot_key_rows")
-    hot_ids = [row.hot_id for row in found]
     match = (F.col(key) == F.col(lkey)) & (F.col(SPREAD) == F.col(lspread))
+    # At most ``max_hot_ids`` values, which become constants of the plan.
+    hot_ids = [row.hot_id for row in hot_ledger_ids(ledger, config).collect()]
     if not hot_ids:
         return p.join(l, match, "left").select(*out_cols)
 
-    is_hot_p, is_hot_l = F.col(key).isin(hot_ids), F.col(lkey).isin(hot_ids)
-    cold_p = p.where(~F.coalesce(is_hot_p, F.lit(False)))
-    cold_l = l.where(~F.coalesce(is_hot_l, F.lit(False)))
-    cold = cold_p.join(cold_l, match, "left")
     buckets = config.hot_key_buckets
-    hot_p = p.where(is_hot_p).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    hot_l = l.where(is_hot_l)
-    hot_l = hot_l.withColumn("_lsalt", F.pmod(row_hash(hot_l, hot_l.columns), F.lit(buckets)).cast("int"))
-    hot_pairs = hot_p.join(hot_l, (F.col(key) == F.col(lkey)) & (F.col("_salt") == F.col("_lsalt")), "inner")
-    return cold.select(*out_cols).unionByName(hot_pairs.select(*out_cols))
+    is_hot = F.coalesce(F.col(key).isin(hot_ids), F.lit(False))
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    p = p.withColumn("_hot", is_hot).withColumn("_salt", F.explode(salts))
+    salt = F.pmod(row_hash(l, l.columns), F.lit(buckets)).cast("int")
+    l = l.withColumn("_ledger_salt", F.when(F.col(lkey).isin(hot_ids), salt).otherwise(F.lit(0)))
+    joined = p.join(l, match & (F.col("_salt") == F.col("_ledger_salt")), "left")
+    return joined.where(~F.col("_hot") | F.col(lspread).isNotNull()).select(*out_cols)

@@ -37,7 +37,8 @@ def effective_rows(ref: DataFrame, processing_date: dt.date | str | Column) -> D
     return ref.withColumn("is_effective", effective_flag(processing_date))
 
 
-def _bank_guard(config: EnrichConfig, processing_date) -> Column:
+def bank_guard(config: EnrichConfig, processing_date) -> Column:
+    """True for bank rows of the configured source that are valid on the date."""
     return (
         (F.col("source_id") == F.lit(config.bank_source_id))
         & (F.col("typ") == F.lit(config.bank_typ))
@@ -78,7 +79,7 @@ def reference_rows_by_code(
     entry = _prefixed_entry(derived(day) if derived else None)
     return keyed.groupBy(*keys).agg(
         F.collect_list(entry).alias("all_rows"),
-        F.collect_list(F.when(_bank_guard(config, day), entry)).alias("guarded_rows"),
+        F.collect_list(F.when(bank_guard(config, day), entry)).alias("guarded_rows"),
     )
 
 
@@ -163,7 +164,7 @@ def bank_name_winners(
     then the greatest name (NULL lowest), then the greatest ``effective_from``
     text. ``versions`` counts distinct candidate rows; exact repeats count once.
     """
-    candidates = ref.where(_bank_guard(config, processing_date) & F.col("source_json.fl_num").isNotNull())
+    candidates = ref.where(bank_guard(config, processing_date) & F.col("source_json.fl_num").isNotNull())
     best = F.max(
         F.struct(
             strict_date(F.col("effective_from")).alias("from_day"),
@@ -236,6 +237,7 @@ def lookup_by_role(
 
 __all__ = [
     "REF_PREFIX",
+    "bank_guard",
     "bank_name_winners",
     "effective_flag",
     "effective_rows",

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnforge.config import DEFAULT_CONFIG, EXAMPLE_PROCESSING_DATE, EXAMPLE_RUN_TIME
-from txnforge.operators import rules
+from txnforge.operators import reconcile, rules
 from txnforge.operators.conform import audit_columns
 from txnforge.operators.conform import conform_schema as conform_schema_op
 from txnforge.operators.joins import match_ledger as match_ledger_op
@@ -273,6 +273,45 @@ def lookup_party(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Reconciliation reports -----------------------------------------------------
+
+def _payments_and_ledger(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _payments(spark, tables_dir), scan_table(spark, tables_dir, "ledger")
+
+
+def match_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that have no ledger row, and why."""
+    return reconcile.match_exceptions(*_payments_and_ledger(spark, tables_dir), CONFIG)
+
+
+def daily_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many payments match the ledger, and how, per posting date and direction."""
+    return reconcile.daily_match_rates(*_payments_and_ledger(spark, tables_dir), CONFIG)
+
+
+def ledger_without_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows that no payment matches."""
+    return reconcile.ledger_without_payment(*_payments_and_ledger(spark, tables_dir), CONFIG)
+
+
+def incomplete_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose record would lack a required field."""
+    return reconcile.incomplete_records(_payments(spark, tables_dir), CONFIG)
+
+
+def unknown_bank_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Institution codes that leave records without a bank name."""
+    return reconcile.unknown_bank_codes(_payments(spark, tables_dir), scan_table(spark, tables_dir, "ref_codes"), D, CONFIG)
+
+
+def customer_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments per customer, posting date and direction."""
+    return reconcile.customer_daily_activity(
+        _payments(spark, tables_dir), scan_table(spark, tables_dir, "party_products"),
+        scan_table(spark, tables_dir, "account_open"), CONFIG,
+    )
+
+
 # Whole records -------------------------------------------------------------
 
 def _inputs(spark: SparkSession, tables_dir: str):
