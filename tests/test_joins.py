@@ -20,7 +20,7 @@ from tests.builders import bank, ledger, payments, ref_codes
 from tests.compare import diff, duckdb_over
 from txnforge.config import EnrichConfig
 from txnforge.functions.columns import is_within
-from txnforge.operators.joins import hot_ledger_ids, match_ledger
+from txnforge.operators.joins import fits_broadcast, hot_ledger_ids, match_ledger
 from txnforge.operators.reference import lookup_institution
 from txnforge.plans.jobs import MATCH_VIEW
 from txnforge.plans.sql import sql_text
@@ -186,3 +186,11 @@ def test_more_hot_ids_than_are_salted(spark):
     rows = match_ledger(p, l, config).select("src_txn_id", "ledger_txn_id").collect()
     expected = [(str(i), f"L{j}") for i in range(8) for j in range(9) if i % 4 == j % 3] + [("3", None), ("7", None)]
     assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
+
+
+def test_broadcasts_are_bounded_by_rows_and_bytes(spark):
+    df = spark.createDataFrame([("x" * 1000,)] * 10, "name string")
+    assert fits_broadcast(df, EnrichConfig(max_broadcast_rows=10, max_broadcast_bytes=11_000))
+    assert not fits_broadcast(df, EnrichConfig(max_broadcast_rows=9))
+    assert not fits_broadcast(df, EnrichConfig(max_broadcast_bytes=9_000))
+    assert not fits_broadcast(df, EnrichConfig(max_broadcast_rows=10), copies=2)

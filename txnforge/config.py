@@ -91,10 +91,11 @@ class EnrichConfig:
     constants: tuple[tuple[str, str], ...] = RECORD_CONSTANTS
     direction_codes: tuple[tuple[str, str], ...] = DIRECTION_CODES
     carried_ledger_fields: tuple[tuple[str, str], ...] = CARRIED_LEDGER_FIELDS
-    # Reference lookups built from at most this many rows (each well under
-    # 1 KiB) are broadcast; larger ones are joined by shuffle, with missing
-    # keys spread over all partitions.
+    # Reference lookups built from at most this many rows and bytes are
+    # broadcast; larger ones are joined by shuffle, with missing keys spread
+    # over all partitions.
     max_broadcast_rows: int = 100_000
+    max_broadcast_bytes: int = 64 << 20
     # A ledger id held by at least this many ledger rows is matched by a
     # salted join over ``hot_key_buckets`` buckets instead of one task. Hot
     # ids are found in a ``hot_key_sample`` fraction of the ledger ids.

@@ -9,8 +9,8 @@
   since adaptive execution can only split the preserved side of a left outer
   join.
 * ``lookup_join`` left-joins a large frame to a lookup table. The table is
-  broadcast only after its row count is checked against a bound; above the
-  bound it is a shuffle join, where adaptive execution splits partitions of
+  broadcast only after its rows and bytes are checked against bounds; above
+  them it is a shuffle join, where adaptive execution splits partitions of
   hot keys (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
@@ -32,9 +32,15 @@ SPREAD = "_spread"
 PAYMENT_IDENTITY = ("src_txn_id", "account_servicer_reference", "transaction_id", "acceptance_date_time", "amount")
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, config: EnrichConfig = DEFAULT_CONFIG, copies: int = 1) -> bool:
+    """True when ``copies`` of ``df`` stay within the configured rows and bytes of a broadcast.
+
+    One aggregation, combined in the tasks that read ``df``. A row's size is
+    taken as that of its JSON text.
+    """
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))).cast("long")
+    rows, total = df.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows * copies <= config.max_broadcast_rows and total * copies <= config.max_broadcast_bytes
 
 
 def spread_missing_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,7 +91,7 @@ def lookup_join(
         lambda a, b: a & b, [left[lk] == lookup[rk] for lk, rk in zip(left_keys, lookup_keys)]
     )
     if broadcast is None:
-        broadcast = fits_broadcast(lookup, config.max_broadcast_rows)
+        broadcast = fits_broadcast(lookup, config)
     if broadcast:
         return left.join(F.broadcast(lookup), cond, "left")
     spread_left = spread_missing_keys(left, left_keys)

@@ -1,7 +1,7 @@
 """Lookups against the effective-dated reference codes.
 
 The reference table is small and does not grow with the payment volume, but
-nothing here assumes so: every broadcast goes through a row-count check
+nothing here assumes so: every broadcast goes through a size check
 (``fits_broadcast``) with a shuffle join beyond it.
 """
 
@@ -123,9 +123,8 @@ def lookup_institution(
                        F.col("all_rows").alias("_b_rows"))
     probe = [day_column] if days is not None else []
     # The grouped table holds each reference row that carries a code once per
-    # day, so counting those rows (no shuffle needed) bounds its size.
-    per_day = config.max_broadcast_rows // max(1, len(days or ()))
-    small = fits_broadcast(ref.where(F.col("source_json.fl_num").isNotNull()), per_day)
+    # day, so the size of those rows bounds its size.
+    small = fits_broadcast(ref.where(F.col("source_json.fl_num").isNotNull()), config, max(1, len(days or ())))
     probed = lookup_join(df, a, probe + [instructing], [f"_a_{c}" for c in extra + ["code"]], config, small)
     probed = lookup_join(probed, b, probe + [instructed], [f"_b_{c}" for c in extra + ["code"]], config, small)
     empty = F.array().cast(row_type)
@@ -223,7 +222,7 @@ def lookup_by_role(
     winners = bank_name_winners(ref, processing_date, config).select("fl_num", "full_name")
     one = winners.select(F.col("fl_num").alias("_c1_code"), F.col("full_name").alias("_c1_name"))
     two = winners.select(F.col("fl_num").alias("_c2_code"), F.col("full_name").alias("_c2_name"))
-    small = fits_broadcast(ref.where(F.col("source_json.fl_num").isNotNull()), config.max_broadcast_rows)
+    small = fits_broadcast(ref.where(F.col("source_json.fl_num").isNotNull()), config)
     out = lookup_join(df, one, [instructing], ["_c1_code"], config, small)
     out = lookup_join(out, two, [instructed], ["_c2_code"], config, small)
     unknown = F.lit(config.unknown)
