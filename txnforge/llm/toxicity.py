@@ -86,8 +86,9 @@ def fit(rows: np.ndarray, found: np.ndarray, toxic: np.ndarray, fairness: float
     ``fairness`` weighs the squared differences of log odds between texts and their counterfactuals.
     """
     n, swaps = len(toxic), _swaps()
-    held = set(zip(rows.tolist(), found.tolist()))
-    changed = [(row, *swaps[f]) for row, f in held if f in swaps]
+    mentions = np.isin(found, np.array(list(swaps), dtype=np.int64))
+    held = np.unique(np.column_stack([rows, found])[mentions], axis=0).tolist()
+    changed = [(row, *swaps[f]) for row, f in held]
     known = np.unique(np.concatenate([found, *(x for _, old, new in changed for x in (old, new))]))
     column = np.searchsorted(known, found)
     # The counterfactual differs from its text by the features that the swap takes away and those that it adds.
@@ -127,8 +128,9 @@ def train(labelled: DataFrame, max_texts: int = 20_000, max_features: int = 5_00
     terms = [int(f) for f in _swaps()]
     chosen = counts.select("feature", strength.alias("z")).filter((F.col("z") >= least_z) | F.col("feature").isin(terms))
     chosen = chosen.orderBy(F.desc("z"), "feature").limit(max_features).select("feature")
-    labels = texts.toPandas().drop_duplicates("doc_id")  # at most max_texts rows
-    kept = pairs.join(F.broadcast(chosen), "feature").select("doc_id", "feature").toPandas()
+    # At most max_texts rows with max_features features each, gathered as Arrow columns rather than Python rows.
+    labels = texts.toArrow().to_pandas().drop_duplicates("doc_id")
+    kept = pairs.join(F.broadcast(chosen), "feature").select("doc_id", "feature").toArrow().to_pandas()
     rows = pd.Index(labels["doc_id"]).get_indexer(kept["doc_id"])
     return fit(rows, kept["feature"].to_numpy(dtype=np.int64), labels["toxic"].to_numpy(dtype=np.float64))
 
