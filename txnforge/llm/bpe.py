@@ -200,7 +200,8 @@ def _groups(texts: Sequence[str], characters: int = 1 << 21) -> Iterator[list[st
         if held >= characters:
             yield group
             group, held = [], 0
-    yield group
+    if group:
+        yield group
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
