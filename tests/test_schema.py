@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import ledger, payments, ref_codes
 from txnforge.operators.conform import conform_schema
 from txnforge.plans.enrich import enrich_payments
-from txnforge.schemas import ENRICHED_COLUMNS, LEDGER, PAYMENTS, TRANSACTION_RECORD
+from txnforge.schemas import ENRICHED_COLUMNS, LEDGER, PAYMENTS, REF_CODES, TRANSACTION_RECORD
 from txnforge.sources.scan import SchemaMismatch, conform_frame, typed_scan
 
 
@@ -36,6 +36,25 @@ def test_missing_column_fails_before_any_output(spark, folder):
         typed_scan(spark, f"{folder}/p", PAYMENTS, "payments")
 
 
+@pytest.mark.parametrize("lacking", ["a", "b"])
+def test_one_part_file_without_a_column_fails(spark, folder, lacking):
+    src = payments(spark, [{"src_txn_id": "S1", "amount": 1.0, "creditor_account": "C"}]).coalesce(1)
+    for part in ("a", "b"):
+        (src.drop("creditor_account") if part == lacking else src).write.parquet(f"{folder}/p 1%/{part}")
+    with pytest.raises(SchemaMismatch, match="creditor_account"):
+        typed_scan(spark, f"{folder}/p 1%/*", PAYMENTS, "payments")
+
+
+def test_part_files_may_differ_in_case_and_lack_a_struct_field(spark, folder):
+    src = ref_codes(spark, [{"typ": "x", "fl_num": "001", "full_name": "Bank"}]).coalesce(1)
+    src.write.parquet(f"{folder}/r/a")
+    src.withColumnRenamed("typ", "TYP").write.parquet(f"{folder}/r/b")
+    assert [r.typ for r in typed_scan(spark, f"{folder}/r/*", REF_CODES, "ref_codes").collect()] == ["x", "x"]
+    src.withColumn("source_json", F.struct(F.lit(1).alias("other"))).write.parquet(f"{folder}/r/c")
+    with pytest.raises(SchemaMismatch, match="source_json.fl_num"):
+        typed_scan(spark, f"{folder}/r/*", REF_CODES, "ref_codes")
+
+
 def test_lossy_type_fails(spark):
     src = payments(spark, [{"src_txn_id": "S1"}]).withColumn("amount", F.lit("12.5"))
     with pytest.raises(SchemaMismatch, match="amount"):

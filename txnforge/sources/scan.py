@@ -2,13 +2,17 @@
 
 A scan resolves every schema column in the input by name without regard to
 case, casts it to the schema type, lower-cases the name and drops columns
-outside the schema. It checks the input's schema on the driver, from file
-metadata only, so a missing column or a lossy type fails the job before any
-task runs; it never fills a missing column with NULLs.
+outside the schema. It checks the input's schema from file metadata only,
+that of every part file included, so a missing column or a lossy type fails
+the job before it reads any row; it never fills a missing column with NULLs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,9 +108,64 @@ def conform_frame(df: DataFrame, schema: T.StructType, name: str = "input") -> D
     return df.select(*cols)
 
 
+def _leaves(schema: T.StructType, prefix: str = "") -> Iterator[str]:
+    """Lower-case dotted names of all columns that hold values."""
+    for field in schema.fields:
+        name = prefix + field.name.lower()
+        if isinstance(field.dataType, T.StructType):
+            yield from _leaves(field.dataType, f"{name}.")
+        else:
+            yield name
+
+
+def check_part_files(spark: SparkSession, path: str, schema: T.StructType, name: str = "input") -> None:
+    """Raise ``SchemaMismatch`` if any parquet file under ``path`` lacks a column of ``schema``.
+
+    Spark takes a table's schema from one of its files. So if there are several, tasks read the footer of each.
+    Footers on storage that Arrow can't open are read through Spark, one after the other. A column that the
+    folder names give (``name=value``) need not be in the files.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path")
+    if files.limit(2).count() < 2:
+        return
+    wanted = set(_leaves(schema))
+
+    def lacking(present: set[str], file: str) -> list[str]:
+        folders = {part.split("=")[0].lower() for part in file.split("/")[:-1] if "=" in part}
+        return sorted(wanted - present - folders)
+
+    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.parquet as pq
+        from pyarrow import ArrowException, fs
+
+        for frame in frames:
+            rows = []
+            for file in frame["path"]:
+                uri = quote(file.replace("file:/", "file:///", 1) if not file.startswith("file://") else file, safe="/:@")
+                try:
+                    system, at = fs.FileSystem.from_uri(uri)
+                    with system.open_input_file(at) as opened:
+                        footer = pq.ParquetFile(opened).schema
+                        rows.append((file, lacking({footer.column(i).path.lower() for i in range(len(footer))}, file)))
+                except (ArrowException, OSError, ImportError):
+                    rows.append((file, None))
+            faulty = [(file, missing) for file, missing in rows if missing is None or missing]
+            if faulty:
+                yield pd.DataFrame(faulty, columns=["path", "missing"])
+
+    for row in files.mapInPandas(check, "path string, missing array<string>").toLocalIterator():
+        missing = row.missing
+        if missing is None:
+            missing = lacking(set(_leaves(spark.read.parquet(row.path).schema)), row.path)
+        if missing:
+            raise SchemaMismatch(f"{name}: {row.path} lacks required column(s) {missing}")
+
+
 def typed_scan(spark: SparkSession, path: str, schema: T.StructType, name: str = "input") -> DataFrame:
-    """Read the parquet table at ``path`` under ``schema``."""
-    return conform_frame(spark.read.parquet(path), schema, name)
+    """Read the parquet table at ``path`` under ``schema``, which each of its files must have."""
+    table = conform_frame(spark.read.parquet(path), schema, name)
+    check_part_files(spark, path, schema, name)
+    return table
 
 
 def scan_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

@@ -20,13 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from txnforge.config import DEFAULT_CONFIG, EnrichConfig
 from txnforge.plans.enrich import enrich_payments
 from txnforge.schemas import PAYMENTS
-from txnforge.sources.scan import conform_frame, resolve_columns
+from txnforge.sources.scan import check_part_files, conform_frame, resolve_columns
 
 
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the payment files under ``source``, bound to the payment schema.
 
-    The schema of the files already present is checked first, so a missing
+    The schema of every file already present is checked first, so a missing
     column fails the query before it starts; with no file present yet the
     stream reads files under the fixed payment schema.
     """
@@ -34,6 +34,8 @@ def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int
         present = spark.read.parquet(source).schema
     except AnalysisException:
         present = PAYMENTS
+    else:
+        check_part_files(spark, source, PAYMENTS, "payments")
     resolve_columns(present, PAYMENTS, source)
     reader = spark.readStream.schema(present)
     if max_files_per_trigger:
