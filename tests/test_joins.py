@@ -194,3 +194,15 @@ def test_broadcasts_are_bounded_by_rows_and_bytes(spark):
     assert not fits_broadcast(df, EnrichConfig(max_broadcast_rows=9))
     assert not fits_broadcast(df, EnrichConfig(max_broadcast_bytes=9_000))
     assert not fits_broadcast(df, EnrichConfig(max_broadcast_rows=10), copies=2)
+
+
+def test_large_reference_tables_are_not_gathered_per_code(spark):
+    p = payments(spark, [{"src_txn_id": "S1", "instructing_agent_fi": "A", "instructed_agent_fi": "B"}])
+    r = ref_codes(spark, [bank("A", "One"), bank("A", "Old", end="2024-02-01"), bank("B", "Two"), bank("B", "Past", end="2024-02-01")])
+    found = lookup_institution(p, r, DAY, SHUFFLE)
+    assert bag(found, "ref_target_json.full_name") == Counter([("One",), ("Two",), ("Past",)])
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    dated = p.withColumn("on", F.explode(F.array(F.lit("2024-01-15").cast("date"), F.lit(DAY).cast("date"))))
+    found = lookup_institution(dated, r, None, SHUFFLE, days=["2024-01-15", DAY], day_column="on")
+    assert bag(found.where("on = '2024-01-15'"), "ref_target_json.full_name") == Counter([("One",), ("Old",), ("Two",), ("Past",)])
+    assert found.where(f"on = '{DAY}'").count() == 3

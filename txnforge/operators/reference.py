@@ -52,20 +52,11 @@ def _prefixed_entry(derived: dict[str, Column] | None = None) -> Column:
     return F.struct(*fields)
 
 
-def reference_rows_by_code(
-    ref: DataFrame,
-    processing_date,
-    config: EnrichConfig = DEFAULT_CONFIG,
-    days: Sequence[dt.date | str] | None = None,
-    derived: Derived | None = None,
-) -> DataFrame:
-    """One row per institution code with the reference rows that carry it.
+def _coded_rows(ref: DataFrame, processing_date, config: EnrichConfig, days, derived: Derived | None) -> DataFrame:
+    """Reference rows that carry an institution code: ``code``, ``guarded`` and ``entry`` (the row's values).
 
-    ``all_rows`` holds every row with that ``source_json.fl_num``;
-    ``guarded_rows`` only those of the bank type and source valid on the date.
-    Repeated rows stay repeated. A code's group is its handful of versions.
-    With ``days``, the table has one row per (``day``, code) instead, each
-    guarded on its own day, so many processing dates are served by one probe.
+    ``guarded`` holds for rows of the bank type and source valid on the date.
+    With ``days``, each row comes once per ``day``, guarded on that day.
     ``derived(day)`` may return extra ``{name: expression}`` values computed
     once per reference row and day and carried in each entry.
     """
@@ -77,10 +68,16 @@ def reference_rows_by_code(
         keys = [F.col("day"), *keys]
         day = F.col("day")
     entry = _prefixed_entry(derived(day) if derived else None)
-    return keyed.groupBy(*keys).agg(
-        F.collect_list(entry).alias("all_rows"),
-        F.collect_list(F.when(bank_guard(config, day), entry)).alias("guarded_rows"),
-    )
+    guarded = F.coalesce(bank_guard(config, day), F.lit(False))
+    return keyed.select(*keys, guarded.alias("guarded"), entry.alias("entry"))
+
+
+def _probe(df: DataFrame, table: DataFrame, keys: list[str], agent: str, day_column: str | None, config: EnrichConfig,
+           small: bool, prefix: str) -> DataFrame:
+    """Left-join ``table`` on the agent's code, and the day if there is one; its columns get ``prefix``."""
+    renamed = table.toDF(*[prefix + c for c in table.columns])
+    probe = [day_column, agent] if day_column else [agent]
+    return lookup_join(df, renamed, probe, [prefix + k for k in keys], config, small)
 
 
 def lookup_institution(
@@ -102,39 +99,53 @@ def lookup_institution(
     dates. A row reached both ways counts once. Each input row comes out once
     per match, or once with NULL ``ref_`` columns when nothing matches.
 
-    Rather than a nested-loop join on the OR condition, the reference rows
-    are grouped per code and probed twice by equality, once per agent; the
-    matches are concatenated per payment and exploded. When the two agents
-    are equal the guarded rows are a subset of the instructed agent's rows,
-    so only the latter are kept.
+    Rather than a nested-loop join on the OR condition, payments are probed by
+    equality, once per agent. If the reference rows fit a broadcast, they are
+    grouped per code and the matches of both agents exploded. Beyond that only
+    the number of matches per code is looked up; each payment then gets an
+    entry per agent that has any, and the entries join the reference rows
+    themselves, so no code's rows are gathered in one value. When the two
+    agents are equal the guarded rows are a subset of the instructed agent's
+    rows, so only the latter are kept.
 
     For several processing dates at once, pass ``days`` and the name of the
     ``df`` column holding each row's date as ``day_column``. ``derived`` adds
-    per-reference-row values (see ``reference_rows_by_code``), NULL on rows
-    without a match, so rules that depend only on the reference row run on
-    the small table rather than on every output row.
+    per-reference-row values (see ``_coded_rows``), NULL on rows without a
+    match, so rules that depend only on the reference row run on the small
+    table rather than on every output row.
     """
-    by_code = reference_rows_by_code(ref, processing_date, config, days, derived)
-    row_type = by_code.schema["all_rows"].dataType
-    extra = ["day"] if days is not None else []
-    a = by_code.select(*[F.col(c).alias(f"_a_{c}") for c in extra + ["code"]],
-                       F.col("guarded_rows").alias("_a_rows"))
-    b = by_code.select(*[F.col(c).alias(f"_b_{c}") for c in extra + ["code"]],
-                       F.col("all_rows").alias("_b_rows"))
-    probe = [day_column] if days is not None else []
-    # The grouped table holds each reference row that carries a code once per
-    # day, so the size of those rows bounds its size.
-    small = fits_broadcast(ref.where(F.col("source_json.fl_num").isNotNull()), config, max(1, len(days or ())))
-    probed = lookup_join(df, a, probe + [instructing], [f"_a_{c}" for c in extra + ["code"]], config, small)
-    probed = lookup_join(probed, b, probe + [instructed], [f"_b_{c}" for c in extra + ["code"]], config, small)
-    empty = F.array().cast(row_type)
+    coded = _coded_rows(ref, processing_date, config, days, derived)
+    keys = ["code"] if days is None else ["day", "code"]
+    own = [f"`{c}`" for c in df.columns]
     same_agent = F.coalesce(F.col(instructing) == F.col(instructed), F.lit(False))
-    matches = F.concat(
-        F.when(same_agent, empty).otherwise(F.coalesce(F.col("_a_rows"), empty)),
-        F.coalesce(F.col("_b_rows"), empty),
-    )
-    out = probed.select(*[f"`{c}`" for c in df.columns], F.explode_outer(matches).alias("_ref"))
-    return out.select(*[f"`{c}`" for c in df.columns], "_ref.*")
+    # Each reference row that carries a code comes once per day, so the size of those rows bounds that of ``coded``.
+    small = fits_broadcast(ref.where(F.col("source_json.fl_num").isNotNull()), config, max(1, len(days or ())))
+    if small:
+        guarded = coded.where("guarded").groupBy(*keys).agg(F.collect_list("entry").alias("rows"))
+        every = coded.groupBy(*keys).agg(F.collect_list("entry").alias("rows"))
+        probed = _probe(df, guarded, keys, instructing, day_column, config, small, "_a_")
+        probed = _probe(probed, every, keys, instructed, day_column, config, small, "_b_")
+        empty = F.array().cast(every.schema["rows"].dataType)
+        matches = F.concat(
+            F.when(same_agent, empty).otherwise(F.coalesce(F.col("_a_rows"), empty)),
+            F.coalesce(F.col("_b_rows"), empty),
+        )
+        return probed.select(*own, F.explode_outer(matches).alias("_ref")).select(*own, "_ref.*")
+
+    guarded = coded.where("guarded").groupBy(*keys).agg(F.count("*").alias("n"))
+    every = coded.groupBy(*keys).agg(F.count("*").alias("n"))
+    probed = _probe(df, guarded, keys, instructing, day_column, config, small, "_a_")
+    probed = _probe(probed, every, keys, instructed, day_column, config, small, "_b_")
+    agents = F.array_compact(F.array(
+        F.when(F.col("_a_n").isNotNull() & ~same_agent, F.struct(F.col(instructing).alias("code"), F.lit(True).alias("guarded"))),
+        F.when(F.col("_b_n").isNotNull(), F.struct(F.col(instructed).alias("code"), F.lit(False).alias("guarded"))),
+    ))
+    entries = probed.select(*own, F.explode_outer(agents).alias("_agent"))
+    entries = entries.select(*own, F.col("_agent.code").alias("_code"), F.col("_agent.guarded").alias("_only_guarded"))
+    joined = _probe(entries, coded, keys, "_code", day_column, config, small, "_r_")
+    # An entry has at least one match that stays, so no payment is lost here.
+    kept = joined.where(F.coalesce(~F.col("_only_guarded") | F.col("_r_guarded"), F.lit(True)))
+    return kept.select(*own, "_r_entry.*")
 
 
 def source_system_flag(config: EnrichConfig = DEFAULT_CONFIG) -> Derived:
@@ -242,6 +253,5 @@ __all__ = [
     "effective_rows",
     "lookup_by_role",
     "lookup_institution",
-    "reference_rows_by_code",
     "source_system_code",
 ]
