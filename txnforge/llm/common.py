@@ -35,6 +35,21 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def keep_one_each(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` names by doc_id and text_key, and with one row of those that repeat both.
+
+    ``text_key`` is the xxhash64 of the text's bytes.
+    """
+    key = ["doc_id", "text_key (of the row)"]
+    rows = docs.withColumn(key[1], F.xxhash64(utf8()))
+    dropped = dropped.select("doc_id", F.col("text_key").alias(key[1]))
+    repeated = saved(rows.groupBy(*key).agg(F.count("*").alias("rows")).filter("rows > 1").select(*key))
+    # Only repeated rows are gathered by their key; all others stay where they are if few are dropped.
+    single = join_same(rows, dropped.union(repeated), key, "left_anti")
+    first = join_same(join_same(rows, repeated, key, "left_semi").dropDuplicates(key), dropped, key, "left_anti")
+    return single.union(first).drop(key[1])
+
+
 def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     """At most ``rows`` rows of ``df``, chosen by a hash of ``key``; all of them if there are no more."""
     total = df.count()

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnforge.llm.common import join_same, saved, utf8
+from txnforge.llm.common import join_same, keep_one_each, saved, utf8
 
 _KEY = ["doc_id", "text_key"]
 
@@ -74,6 +74,13 @@ def name_texts(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     return whole.groupBy(*_KEY).agg(F.max("blocks").alias("blocks"), F.max("name").alias("name"))
 
 
+def _members(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
+    """One row per document: doc_id, text_key, and keep_id and group_size of its group of identical texts."""
+    named = saved(name_texts(docs, block_bytes))
+    groups = named.groupBy("blocks", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return named.join(groups, ["blocks", "name"])
+
+
 def find_exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     """Which document of each group of identical texts stays: the one with the largest doc_id.
 
@@ -83,15 +90,11 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame
     A null text counts as empty, and empty texts are equal. A row that repeats both doc_id and text is the
     same document and is reported once. A null doc_id is smaller than any other. No rows give no rows.
     """
-    named = saved(name_texts(docs, block_bytes))
-    groups = named.groupBy("blocks", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    members = named.join(groups, ["blocks", "name"])
     digests = docs.select("doc_id", F.xxhash64(utf8()).alias("text_key"), F.sha2(utf8(), 256).alias("text_sha256")).distinct()
-    return join_same(digests, members, _KEY).select(
+    return join_same(digests, _members(docs, block_bytes), _KEY).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text another document with a larger doc_id has too."""
-    dropped = find_exact_duplicates(docs).filter("not kept").select("doc_id")
-    return join_same(docs, dropped, ["doc_id"], "left_anti")
+    """``docs`` with one row of each text: that of the largest doc_id, or any if rows repeat both doc_id and text."""
+    return keep_one_each(docs, saved(_members(docs).filter("not doc_id <=> keep_id").select(*_KEY)))

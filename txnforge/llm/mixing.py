@@ -77,7 +77,7 @@ def calibrate(cells: DataFrame, keep: float = 0.8, shares: Mapping[str, Mapping[
 def sampling(docs: DataFrame, seed: int = 0, broadcast_cells: int = 100_000, **targets) -> DataFrame:
     """``docs`` with the columns topic, n_words, probability and kept in a struct column named ``sampling``.
 
-    Whether a document is kept depends on its doc_id, ``seed`` and probability alone. Null sources and languages
+    Whether a document is kept depends on its doc_id (its text if it has none), ``seed`` and probability alone. Null sources and languages
     are values of their own; an empty or null text counts as one word; rows that repeat a doc_id are kept or left
     together. ``targets`` are those of :func:`calibrate`. No rows give no rows.
     """
@@ -89,7 +89,8 @@ def sampling(docs: DataFrame, seed: int = 0, broadcast_cells: int = 100_000, **t
     cells = cells.select(F.struct("cell_source", "cell_lang", "cell_topic", "probability").alias("cell"))
     at = (described["source"].eqNullSafe(cells["cell.cell_source"]) & described["lang"].eqNullSafe(cells["cell.cell_lang"])
           & (described["sampling.topic"] == cells["cell.cell_topic"]))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    own = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    draw = F.pmod(own, F.lit(1 << 53)) / F.lit(float(1 << 53))
     joined = described.join(F.broadcast(cells) if small else cells, at)
     chosen = F.struct("sampling.topic", "sampling.n_words", "cell.probability", (draw < F.col("cell.probability")).alias("kept"))
     return joined.withColumn("sampling", chosen).drop("cell")

@@ -135,6 +135,15 @@ def train(labelled: DataFrame, max_texts: int = 20_000, max_features: int = 5_00
     return fit(rows, kept["feature"].to_numpy(dtype=np.int64), labels["toxic"].to_numpy(dtype=np.float64))
 
 
+def drop_toxic(docs: DataFrame, model: Toxicity) -> DataFrame:
+    """``docs`` without the rows whose own text is rated as toxic (a score of 0.5 or more)."""
+    @F.pandas_udf("double")
+    def rate(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.concatenate([np.empty(0), *(model.scores(texts.iloc[part].tolist()) for part in text_batches(texts))]))
+
+    return docs.filter(rate("text") < 0.5)
+
+
 def score(docs: DataFrame, model: Toxicity) -> DataFrame:
     """The toxicity of every whole text.
 
