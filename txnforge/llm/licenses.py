@@ -1,7 +1,7 @@
 """Licences named in texts, recognised by their sentences.
 
-Each sentence of a text is normalised and mapped to the identifier of a known
-licence sentence. The identifiers of a text, in order, are then matched against
+The known licence sentences are looked up in the normalised words of a text,
+however its lines are wrapped or commented out, and mapped to identifiers. The identifiers of a text, in order, are then matched against
 rules, each of which is an ordered run of identifiers that stands for a licence.
 """
 
@@ -63,16 +63,17 @@ RULES = [
 ]
 
 
-def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+def _words(text: Column) -> Column:
+    """The words of a text in lower case, parted by a line break where a sentence may begin or end and by a space elsewhere.
 
-
-def _sentences(text: Column) -> Column:
-    """Sentences end at a line break, or at a mark that follows a letter, digit or bracket and precedes a space.
-
-    A text wrapped within a sentence is joined again first: a break before a lower-case letter ends no sentence.
+    That is at every line break, and after a mark that follows a letter, digit or bracket and precedes a space. A break
+    before a lower-case letter or a bracket ends no sentence, nor does one before "or", "and" or "with" in a comment.
     """
-    return F.split(F.regexp_replace(text, r"(?<=[^\s.:;!?])[ \t]*\r?\n[ \t]*(?=\p{Ll})", " "), r"[\r\n]+|(?<=[\p{L}\p{N})][.!?:])\s+")
+    bracket = r"\((?![cC]\))"
+    wrapped = rf"(?<=[^\s.:;!?])[ \t]*\r?\n[ \t]*(?:(?=\p{{Ll}}|{bracket})|[#*;%>/]+[ \t]*(?=(?:or|and|with)\b|{bracket}))"
+    parted = F.regexp_replace(F.regexp_replace(text, wrapped, " "), r"(?<=[\p{L}\p{N})])[.!?:]\s+", "\n")
+    plain = F.regexp_replace(F.lower(parted), r"[^a-z0-9\n]+", " ")
+    return F.concat(F.lit("\n"), F.regexp_replace(plain, r" ?\n[ \n]*|^ | $", "\n"), F.lit("\n"))
 
 
 def _marks(sentences: Sequence[str]) -> list[str]:
@@ -96,8 +97,11 @@ def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES,
     known = {" ".join(re.findall("[a-z0-9]+", text.lower())): name for name, text in sentences.items()}
     by_text = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = F.filter(F.transform(_sentences(text), lambda s: F.element_at(by_text, _normalised(s))), F.isnotnull)
-    # Only texts with a word of a known sentence are worth cutting into sentences.
+    # A known sentence may be wrapped anywhere, or hold a mark that ends others. The longest one counts.
+    any_known = "|".join(s.replace(" ", r"[ \n]") for s in sorted(known, key=len, reverse=True))
+    runs = F.regexp_extract_all(_words(text), F.lit(rf"(?<=\n)(?:{any_known})(?=\n)"), F.lit(0))
+    found = F.transform(runs, lambda s: F.element_at(by_text, F.translate(s, "\n", " ")))
+    # Only texts with a word of a known sentence are worth searching.
     found = F.when(F.lower(text).rlike("|".join(_marks(list(known)))), found).otherwise(F.array().cast("array<string>"))
     run = lambda ids: "\n" + "\n".join(ids) + "\n"
     in_order = F.concat(F.lit("\n"), F.array_join("sentences", "\n"), F.lit("\n"))
