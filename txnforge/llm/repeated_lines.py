@@ -17,26 +17,34 @@ from txnforge.llm.common import join_same, saved, utf8
 FIELD = "<*>"
 
 
-def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
-    """The lines of at least ``min_words`` words: doc_id, text_key, at, words, leaf and line (hashes)."""
+def _lines(docs: DataFrame, depth: int) -> DataFrame:
+    """All lines but empty ones: doc_id, text_key, at, words, leaf and line (hashes)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = docs.select("doc_id", F.xxhash64(utf8()).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    split = lines.select("doc_id", "text_key", "at", F.split(F.regexp_replace(F.trim("line"), "[0-9]+", FIELD), " ").alias("words"))
-    return split.filter(F.size("words") >= min_words).select(
+    lines = lines.filter(F.translate("line", " \t\r", "") != "")
+    fields = F.regexp_replace(F.trim("line"), "[0-9]+", FIELD)
+    # A line of nothing but numbers has no words that could make a template; it recurs only as it is.
+    open_ = F.when(F.translate(fields, FIELD + " \t\r.,:;/()+-", "") == "", F.trim("line")).otherwise(fields)
+    return lines.select("doc_id", "text_key", "at", F.split(open_, " ").alias("words")).select(
         "*", F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"), F.xxhash64("words").alias("line"))
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = 5, min_words: int = 4, depth: int = 4,
-                    agreement: float = 0.7, broadcast_leaves: int = 500_000) -> DataFrame:
-    """Hashes ``leaf`` and ``line`` of the distinct lines whose template recurs in at least ``min_documents`` texts.
+def recurring_lines(docs: DataFrame, min_documents: int = 5, min_words: int = 4, depth: int = 4, agreement: float = 0.7,
+                    short_documents: int = 50, long_words: int = 20, broadcast_leaves: int = 500_000) -> DataFrame:
+    """Hashes ``leaf`` and ``line`` of the distinct lines whose template recurs in enough texts.
 
-    Exact copies of a text count once.
+    These are ``min_documents`` as a rule, ``short_documents`` for lines of fewer than ``min_words`` words, which recur
+    by chance more easily, and two for lines of ``long_words`` words or more, which hardly do. Exact copies of a text
+    count once.
     """
-    lines = _lines(docs, depth, min_words)
-    counted = saved(lines.groupBy("leaf", "line", "text_key").agg(F.lit(1).alias("one")).groupBy("leaf", "line").agg(F.count("*").alias("texts")))
-    leaves = counted.groupBy("leaf").agg(F.sum("texts").alias("leaf_texts"), F.count("*").alias("variants"))
+    lines = _lines(docs, depth)
+    size = F.size("words")
+    needed = F.when(size < min_words, short_documents).when(size >= long_words, min(2, min_documents)).otherwise(min_documents)
+    once = lines.groupBy("leaf", "line", "text_key").agg(F.first(needed).alias("needed"))
+    counted = saved(once.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.first("needed").alias("needed")))
+    leaves = counted.groupBy("leaf").agg(F.sum("texts").alias("leaf_texts"), F.count("*").alias("variants"), F.first("needed").alias("needed"))
     # Only a leaf with several variants, of which enough documents have one, can hold a template with open places.
-    shared = leaves.filter((F.col("leaf_texts") >= min_documents) & (F.col("variants") > 1)).select("leaf", "leaf_texts")
+    shared = leaves.filter((F.col("leaf_texts") >= F.col("needed")) & (F.col("variants") > 1)).select("leaf", "leaf_texts")
     shared = saved(shared)
     variants = counted.join(shared, "leaf")
     keys = shared.select("leaf")
@@ -45,29 +53,29 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, min_words: int = 4,
     examples = lines.join(keys, "leaf").groupBy("leaf", "line").agg(F.first("words").alias("words"))
     places = saved(
         examples.join(variants, ["leaf", "line"])
-        .select("leaf", "line", "texts", "leaf_texts", F.posexplode("words").alias("place", "word"))
-        .select("leaf", "line", "texts", "leaf_texts", "place", F.xxhash64("word").alias("word"))
+        .select("leaf", "line", "texts", "needed", "leaf_texts", F.posexplode("words").alias("place", "word"))
+        .select("leaf", "line", "texts", "needed", "leaf_texts", "place", F.xxhash64("word").alias("word"))
     )
     usual = places.groupBy("leaf", "place", "word").agg(F.sum("texts").alias("n"), F.max("leaf_texts").alias("all")).filter("n * 2 > all")
     agreeing = (
         places.join(usual.select("leaf", "place", "word", F.lit(1).alias("agrees")), ["leaf", "place", "word"], "left")
-        .groupBy("leaf", "line").agg(F.max("texts").alias("texts"), (F.count("agrees") / F.count("*")).alias("share"))
+        .groupBy("leaf", "line").agg(F.max("texts").alias("texts"), F.max("needed").alias("needed"), (F.count("agrees") / F.count("*")).alias("share"))
         .filter(F.col("share") >= agreement)
     )
-    templates = agreeing.groupBy("leaf").agg(F.sum("texts").alias("n")).filter(F.col("n") >= min_documents)
+    templates = agreeing.groupBy("leaf").agg(F.sum("texts").alias("n"), F.max("needed").alias("needed")).filter("n >= needed").select("leaf")
     following = agreeing.join(templates, "leaf").select("leaf", "line")
-    return counted.filter(F.col("texts") >= min_documents).select("leaf", "line").union(following).distinct()
+    return counted.filter("texts >= needed").select("leaf", "line").union(following).distinct()
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, min_words: int = 4, depth: int = 4, agreement: float = 0.7) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, depth: int = 4, **options) -> DataFrame:
     """Every document's text without the lines whose template recurs across documents.
 
     ``docs`` needs the columns doc_id and text; others are ignored. Returns one row per row of ``docs``: doc_id,
-    text (what is left), n_lines and n_dropped. Lines of fewer than ``min_words`` words always stay, since they
-    recur by chance. Null counts as an empty text. Rows that repeat doc_id and text get the same result each.
+    text (what is left), n_lines and n_dropped. Empty lines always stay. ``options`` are those of
+    :func:`recurring_lines`. Null counts as an empty text. Rows that repeat doc_id and text get the same result each.
     """
-    recurring = saved(recurring_lines(docs, min_documents, min_words, depth, agreement))
-    hits = _lines(docs, depth, min_words).drop("words").join(recurring, ["leaf", "line"])
+    recurring = saved(recurring_lines(docs, depth=depth, **options))
+    hits = _lines(docs, depth).drop("words").join(recurring, ["leaf", "line"])
     dropped = hits.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))
     texts = docs.select("doc_id", F.xxhash64(utf8()).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     lines: Column = F.split("text", "\n")
