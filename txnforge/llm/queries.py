@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from txnforge.llm import bpe, personal_data, toxicity, vector_search
 from txnforge.llm.exact_duplicates import find_exact_duplicates
+from txnforge.llm.fill_in_middle import fill_in_middle, restored
 from txnforge.llm.licenses import scan_licenses
 from txnforge.llm.mixing import sampling
 from txnforge.llm.near_duplicates import find_near_duplicates
 from txnforge.llm.repeated_lines import drop_recurring_lines
 from txnforge.llm.sharding import assign_shards
+from txnforge.llm.source_audit import audit_sources
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +83,14 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's sampling probability under flatter shares of sources, languages and topics, and whether it is kept."""
     return sampling(documents(spark, tables_dir)).select("doc_id", "source", "lang", "sampling.*")
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each text is rearranged to train filling in its middle, and digests of the output and of the text restored from it."""
+    digests = {f"{name}_sha256": F.sha2(text, 256) for name, text in (("output", F.col("output")), ("restored", restored()))}
+    return fill_in_middle(documents(spark, tables_dir)).withColumns(digests).drop("output")
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language diverge, and the terms that stand out in each."""
+    return audit_sources(documents(spark, tables_dir))
