@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,16 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def text_pieces(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """Cut ``data`` at spaces into pieces of about ``size`` bytes, so that splitting a long text takes bounded memory."""
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = len(data) if end < 0 else end
+        yield data[start:end]
+        start = end
+
+
 def keep_one_each(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``dropped`` names by doc_id and text_key, and with one row of those that repeat both.
 

@@ -11,6 +11,7 @@ from txnforge.llm.fill_in_middle import fill_in_middle, restored
 from txnforge.llm.licenses import scan_licenses
 from txnforge.llm.mixing import sampling
 from txnforge.llm.near_duplicates import find_near_duplicates
+from txnforge.llm.ngram_join import join_similar
 from txnforge.llm.repeated_lines import drop_recurring_lines
 from txnforge.llm.sharding import assign_shards
 from txnforge.llm.source_audit import audit_sources
@@ -94,3 +95,8 @@ def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language diverge, and the terms that stand out in each."""
     return audit_sources(documents(spark, tables_dir))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by word 4-grams that they share almost entirely."""
+    return join_similar(documents(spark, tables_dir))

@@ -20,24 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnforge.llm.common import saved
+from txnforge.llm.common import saved, text_pieces
 from txnforge.operators.joins import lookup_join
 
 # Terms are runs of ASCII letters, in lower case, and of all characters beyond ASCII.
 _AS_TERMS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else ord(" ") for b in range(256))
-_PIECE = 1 << 20
-
-
-def _terms(text: str) -> Iterator[list[bytes]]:
-    """The terms of a text, some at a time."""
-    data = text.encode("utf-8", "replace").translate(_AS_TERMS)
-    start = 0
-    while start < len(data):
-        end = data.find(b" ", start + _PIECE)
-        end = len(data) if end < 0 else end
-        yield data[start:end].split()
-        start = end
-
 
 def _stripes(docs: DataFrame, most_entries: int) -> DataFrame:
     """One row per term of a language: documents, lang_count and its count in each of the ``sources`` that use it."""
@@ -58,7 +45,8 @@ def _stripes(docs: DataFrame, most_entries: int) -> DataFrame:
                 documents, counts = stripes[lang, source]
                 entries -= len(counts)
                 own: set[bytes] = set()
-                for terms in _terms(text):
+                for piece in text_pieces(text.encode("utf-8", "replace").translate(_AS_TERMS)):
+                    terms = piece.split()
                     counts.update(terms)
                     own.update(terms)
                 documents.update(own)
