@@ -35,7 +35,7 @@ from txnforge.llm.words import mix, text_batches
 from txnforge.operators.joins import lookup_join
 
 SHINGLE_WORDS = 4
-CELLS = 64
+CELLS = 256
 _BAND_GROWTH = 1.6
 
 
@@ -77,7 +77,7 @@ def _band(number: int, percent: int) -> tuple[int, int, int, int]:
         segments = needed + spare - doubled
         held = low / segments
         meetings = (segments - doubled) * 0.1**held + doubled * (1 + held) * 0.1 ** (held - 1)
-        return segments + doubled * held + 10_000 * meetings
+        return segments + doubled * held + 1_000 * meetings
 
     doubled = min(range((needed + spare) // 2 + 1), key=cost)
     return low, needed + spare - doubled, doubled, spare
@@ -121,7 +121,7 @@ def _index(docs: DataFrame, percent: int) -> DataFrame:
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 items = shingle_set(text)
                 whole = [int(mix(items ^ np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for seed in (1, 2)]
-                cells = np.bincount((items >> np.uint64(58)).astype(np.int64), minlength=CELLS).astype(np.int32)
+                cells = np.bincount((items >> np.uint64(56)).astype(np.int64), minlength=CELLS).clip(max=2**15 - 1).astype(np.int16)
                 for i, band in enumerate(_bands(len(items), percent)):
                     keys, spare = _entries(items, band, percent) if band >= 0 else (nothing, 0)
                     rows.append((doc_id, i == 0, len(items), *whole, None if i else cells, band, spare, keys.view(np.int64)))
@@ -129,7 +129,7 @@ def _index(docs: DataFrame, percent: int) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
-        index, f"doc_id {kind}, main boolean, n long, h0 long, h1 long, cells array<int>, band int, spare int, keys array<long>")
+        index, f"doc_id {kind}, main boolean, n long, h0 long, h1 long, cells array<smallint>, band int, spare int, keys array<long>")
 
 
 def _alike(common: np.ndarray | int, total: np.ndarray | int, percent: int):
@@ -141,7 +141,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
     """The pairs of documents (a, b) that are alike."""
     sides = {side: sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("cells").alias(f"cells_{side}")) for side in "ab"}
     total, apart = F.col("n_a") + F.col("n_b"), F.zip_with("cells_a", "cells_b", lambda x, y: F.abs(x - y))
-    possible = (100 + percent) * F.aggregate(apart, F.lit(0), lambda x, y: x + y) <= (100 - percent) * total
+    possible = (100 + percent) * F.aggregate(apart, F.lit(0), lambda x, y: x + y.cast("int")) <= (100 - percent) * total
     pairs = saved(pairs.join(sides["a"], "a").join(sides["b"], "b").filter(possible).select("a", "b"))
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
