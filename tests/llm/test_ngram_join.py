@@ -59,7 +59,7 @@ ODD = [(10_001, None), (10_002, ""), (10_003, " \n"), (10_004, "One two"), (10_0
        (10_008, "a " * 300_000), (10_008, "another text of the same document"), (10_009, "Another text of  the same document"), (None, "one two"), (None, None)]
 
 
-@pytest.mark.parametrize("crowd", [64, 3])
+@pytest.mark.parametrize("crowd", [64, 8, 2])
 def test_components_equal_those_of_all_pairs(spark, crowd):
     local = random.Random(crowd)
     texts = corpus(crowd)

@@ -137,6 +137,12 @@ def _alike(common: np.ndarray | int, total: np.ndarray | int, percent: int):
     return 100 * common >= percent * (total - common)
 
 
+def _texts(docs: DataFrame, ids: DataFrame, broadcast_ids: int = 1_000_000) -> DataFrame:
+    """The texts of the documents named by ``ids``; if these are few, the other texts stay where they are."""
+    ids = saved(ids.distinct())
+    return docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs of documents (a, b) that are alike."""
     sides = {side: sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("cells").alias(f"cells_{side}")) for side in "ab"}
@@ -155,19 +161,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
                     found.append(_alike(total - len(np.union1d(items[one], items[two])), total, percent))
                 yield part.loc[np.array(found, dtype=bool), ["a", "b"]]
 
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     first, second = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
     kind = pairs.schema["a"].dataType.simpleString()
     return saved(pairs.join(first, "a").join(second, "b").mapInPandas(verify, f"a {kind}, b {kind}"))
 
 
-def _with_roots(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the ``root`` of the component that each document belongs to so far."""
-    roots = components(links).select(F.col("node").alias("doc_id"), "root")
-    return members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-
-
 def _across(family: DataFrame, docs: DataFrame, percent: int, member_shingles: int = 1 << 20, query_shingles: int = 1 << 17) -> DataFrame:
     """Links (a, b) that connect the documents of a family which are apart from its centre with others of it.
 
@@ -203,10 +202,10 @@ def _across(family: DataFrame, docs: DataFrame, percent: int, member_shingles: i
         return pd.DataFrame(found, columns=["a", "b"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return saved(blocks.join(docs.select("doc_id", "text"), "doc_id").groupBy("centre", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}"))
+    return saved(blocks.join(_texts(docs, blocks.select("doc_id")), "doc_id").groupBy("centre", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}"))
 
 
-def join_similar(docs: DataFrame, percent: int = 85, crowd: int = 64, broadcast_keys: int = 1_000_000) -> DataFrame:
+def join_similar(docs: DataFrame, percent: int = 85, crowd: int = 8, broadcast_keys: int = 1_000_000) -> DataFrame:
     """Components of documents linked by sets of word 4-grams whose intersection is at least ``percent`` of their union.
 
     ``docs`` needs the columns doc_id and text; others are ignored. Words are what white space separates, and A to Z
@@ -237,26 +236,23 @@ def join_similar(docs: DataFrame, percent: int = 85, crowd: int = 64, broadcast_
     heaviest = members.join(centres, "key").filter("doc_id != centre.centre").groupBy("doc_id").agg(F.max("centre").alias("centre"))
     links = _verified(heaviest.select(F.col("doc_id").alias("a"), F.col("centre.centre").alias("b")), sets, docs, percent)
 
-    apart = _apart(_with_roots(members, links))
+    roots = saved(components(links).select(F.col("node").alias("doc_id"), "root"))
+    rooted = members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
+    apart = saved(rooted.join(open_keys, "key"))
+
     few = apart.filter(F.col("size") <= crowd).select("key", "doc_id", "root")
     other = few.select("key", F.col("doc_id").alias("b"), F.col("root").alias("other_root"))
     pairs = few.join(other, "key").filter("root < other_root").select(F.col("doc_id").alias("a"), "b").distinct()
-    links = links.union(_verified(pairs, sets, docs, percent))
 
-    many = _apart(_with_roots(members.filter(F.col("size") > crowd), links))
+    many = apart.filter(F.col("size") > crowd)
     needy = many.groupBy("doc_id", "band").agg(F.count("*").alias("crowded"), F.max("spare").alias("spare")).filter("2 * crowded > spare")
     many = many.join(needy.select("doc_id", "band"), ["doc_id", "band"]).join(centres.select("key", F.col("centre.centre").alias("centre")), "key")
-    family = many.select("centre", "doc_id", "n", "root").distinct()
-    centre_roots = _with_roots(family.select(F.col("centre").alias("doc_id")).distinct(), links).select(F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))
-    family = saved(family.join(centre_roots, "centre").withColumn("asks", F.col("root") != F.col("centre_root")).drop("centre_root"))
-    links = links.union(_across(family, docs, percent)).union(same)
+    centre_roots = roots.select(F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))
+    family = many.select("centre", "doc_id", "n", "root").distinct().join(centre_roots, "centre", "left").select(
+        "centre", "doc_id", "n", "root", (F.col("root") != F.coalesce("centre_root", "centre")).alias("asks"))
+    links = links.union(_verified(pairs, sets, docs, percent)).union(_across(saved(family), docs, percent)).union(same)
 
     roots = components(links)
     return sets.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
-
-
-def _apart(members: DataFrame) -> DataFrame:
-    """The members of entries whose documents aren't all connected yet."""
-    groups = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    return saved(members.join(groups.select("key"), "key"))
