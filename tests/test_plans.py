@@ -7,7 +7,11 @@ import io
 
 import pytest
 
+from txnforge.config import EnrichConfig
+from txnforge.operators.joins import LEDGER_IDENTITY, match_ledger
+from txnforge.operators.reconcile import LEDGER_SUMMARY
 from txnforge.plans import jobs
+from txnforge.sources.scan import scan_table
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 WHOLE_RECORD_JOBS = [
@@ -55,3 +59,22 @@ def test_enrichment_reads_only_needed_ledger_columns(spark, folder):
     plan = plan_text(jobs.enrich_payments(spark, folder))
     ledger_scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "source_transaction_id" in line]
     assert ledger_scan and all(line.count(":") <= 6 for line in ledger_scan), ledger_scan
+
+
+def ledger_columns_read(plan: str) -> list[set[str]]:
+    """The columns of each scan that reads the ledger's ids."""
+    scans = [line.split("struct<")[1].rstrip(">") for line in plan.splitlines() if line.startswith("ReadSchema: struct<") and "source_transaction_id" in line]
+    return [{field.split(":")[0] for field in scan.split(",")} for scan in scans]
+
+
+def test_reports_read_only_the_ledger_columns_that_they_return(spark, folder):
+    read = ledger_columns_read(plan_text(jobs.ledger_without_payment(spark, folder)))
+    assert read and all(columns <= set(LEDGER_SUMMARY) for columns in read), read
+
+
+def test_match_on_hot_ids_reads_few_ledger_columns(spark, folder):
+    hot = EnrichConfig(ledger_hot_key_rows=1, hot_key_sample=1.0, hot_key_buckets=2)
+    payments, ledger = (scan_table(spark, folder, t) for t in ("payments", "ledger"))
+    plan = plan_text(match_ledger(payments, ledger, hot).select("src_txn_id", "ledger_txn_id"))
+    assert "_ledger_salt" in plan
+    assert all(columns <= set(LEDGER_IDENTITY) for columns in ledger_columns_read(plan)), plan

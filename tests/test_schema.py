@@ -11,7 +11,7 @@ from tests.builders import ledger, payments, ref_codes
 from txnforge.operators.conform import conform_schema
 from txnforge.plans.enrich import enrich_payments
 from txnforge.schemas import ENRICHED_COLUMNS, LEDGER, PAYMENTS, REF_CODES, TRANSACTION_RECORD
-from txnforge.sources.scan import SchemaMismatch, conform_frame, typed_scan
+from txnforge.sources.scan import SchemaMismatch, arrow_uri, conform_frame, typed_scan
 
 
 @pytest.fixture()
@@ -123,3 +123,9 @@ def test_zoned_timestamps_become_utc_wall_clock(spark, folder):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got.acceptance_date_time == dt.datetime(2024, 7, 1, 4, 30)
+
+
+def test_object_stores_are_opened_by_the_names_that_arrow_knows():
+    assert arrow_uri("s3a://bucket/a b/part-0.parquet") == "s3://bucket/a%20b/part-0.parquet"
+    assert arrow_uri("wasbs://box@account.blob.core.windows.net/x") == "abfss://box@account.dfs.core.windows.net/x"
+    assert arrow_uri("file:/tmp/a%b") == arrow_uri("file:///tmp/a%b") == "file:///tmp/a%25b"

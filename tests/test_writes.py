@@ -13,8 +13,8 @@ from txnforge.config import EnrichConfig
 from txnforge.plans import daily
 from txnforge.plans.enrich import enrich_payments
 from txnforge.schemas import TRANSACTION_RECORD
-from txnforge.sources.scan import scan_table
-from txnforge.sources.sink import read_records, write_records
+from txnforge.sources.scan import SchemaMismatch, read_catalog_table, scan_table
+from txnforge.sources.sink import read_records, save_records_table, write_records
 from txnforge.streaming.enrich_stream import start_enrich_stream
 
 D = dt.date(2024, 6, 30)
@@ -127,6 +127,25 @@ def test_catalog_load_with_empty_payments_empties_its_date(spark, folder, tmp_pa
     assert set(dates_in(report)) == {D - dt.timedelta(days=1)}
 
 
+def test_failed_catalog_rerun_keeps_the_dates_rows(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS f_report")
+    day = spark.range(10).select("id", F.lit(D).alias("processing_date"))
+    save_records_table(day, "f_report.records", D)
+    with pytest.raises(Exception, match="made to fail"):
+        save_records_table(day.withColumn("id", F.when(F.col("id") < 5, F.col("id")).otherwise(F.raise_error(F.lit("made to fail")))), "f_report.records", D)
+    assert spark.table("f_report.records").count() == 10
+
+
+def test_catalog_input_with_a_part_file_that_lacks_a_column_is_refused(spark, folder, tmp_path):
+    ledger = spark.read.parquet(f"{folder}/ledger.parquet")
+    ledger.write.parquet(str(tmp_path / "l"))
+    ledger.drop("txn_id").write.mode("append").parquet(str(tmp_path / "l"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS g_stage")
+    spark.sql(f"CREATE TABLE g_stage.ledger ({', '.join(f'`{n}` {t}' for n, t in ledger.dtypes)}) USING parquet LOCATION '{tmp_path}/l'")
+    with pytest.raises(SchemaMismatch, match="txn_id"):
+        read_catalog_table(spark, "g_stage.ledger", "ledger")
+
+
 def test_catalog_load_fails_on_a_missing_table(spark):
     names = daily.CatalogNames(payments_db="no_such_db", report_db="t_never")
     with pytest.raises(Exception):
@@ -158,6 +177,23 @@ def test_stream_restart_neither_loses_nor_repeats(spark, folder, tmp_path):
     assert rows(got, expected.columns) == rows(expected, expected.columns)
 
 
+def test_stream_fails_on_a_later_file_that_lacks_a_column(spark, folder, tmp_path):
+    payments = spark.read.parquet(f"{folder}/payments.parquet").limit(50)
+    static = scan_table(spark, folder, "ledger"), scan_table(spark, folder, "ref_codes")
+    landing, out, checkpoint = tmp_path / "landing zone", str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    payments.coalesce(1).write.parquet(str(landing))
+    query = start_enrich_stream(spark, str(landing), *static, out, checkpoint, D, available_now=False, trigger_interval="1 second")
+    try:
+        query.processAllAvailable()
+        written = spark.read.parquet(out).count()
+        payments.drop("currency").coalesce(1).write.mode("append").parquet(str(landing))
+        with pytest.raises(Exception, match="currency"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(out).count() == written >= 50
+
+
 def test_stream_restarts_after_ledger_ids_became_hot(spark, folder, tmp_path):
     payments = scan_table(spark, folder, "payments")
     ledger = scan_table(spark, folder, "ledger")

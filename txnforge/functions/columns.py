@@ -91,6 +91,22 @@ def money_text(amount: Column) -> Column:
     return F.coalesce(as_decimal, F.when(amount.isNotNull(), F.format_string("%.2f", amount)))
 
 
+def money(amount: Column) -> Column:
+    """A double as a decimal with two places, rounded as in :func:`money_text`; NULL if too large or not a number."""
+    return amount.try_cast("decimal(38,2)")
+
+
+def money_of_text(text: Column) -> Column:
+    """A plain decimal number with spaces around it, rounded half away from zero to two places; NULL for other text."""
+    plain = F.trim(text)
+    return F.when(plain.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), plain.try_cast("decimal(38,2)"))
+
+
+def microseconds_apart(a: Column, b: Column) -> Column:
+    """The distance of two ``TIMESTAMP_NTZ`` values in microseconds, never negative."""
+    return F.abs(F.timestamp_diff("MICROSECOND", a, b))
+
+
 def utc_date_text(ts_utc: Column) -> Column:
     """``yyyy-MM-dd`` text of a UTC ``TIMESTAMP_NTZ``, independent of the session zone."""
     return F.date_format(F.to_date(ts_utc), "yyyy-MM-dd")

@@ -30,6 +30,8 @@ SPREAD = "_spread"
 # are spread over shuffle partitions by a hash of these. Hashing only these
 # keeps the scan pruned to the columns a query needs.
 PAYMENT_IDENTITY = ("src_txn_id", "account_servicer_reference", "transaction_id", "acceptance_date_time", "amount")
+# The same for ledger rows.
+LEDGER_IDENTITY = ("txn_id", "source_transaction_id", "account_key", "orig_curr_amount")
 
 
 def fits_broadcast(df: DataFrame, config: EnrichConfig = DEFAULT_CONFIG, copies: int = 1) -> bool:
@@ -48,8 +50,8 @@ def spread_missing_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
     A row with a missing key never matches, so its ``_spread`` value only
     decides its shuffle partition; the raw hash of the payment identity
-    columns (all columns when the frame has none of them) spreads such rows
-    evenly over however many partitions the join uses.
+    or ledger identity columns (all columns when the frame has none of them)
+    spreads such rows evenly over however many partitions the join uses.
     """
     missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     return df.withColumn(SPREAD, F.when(missing, row_hash(df)).otherwise(F.lit(0).cast("long")))
@@ -63,7 +65,7 @@ def row_hash(df: DataFrame, columns: list[str] | None = None) -> Column:
     on their order, so a recomputed partition gets the same values.
     """
     if columns is None:
-        columns = [c for c in PAYMENT_IDENTITY if c in df.columns] or df.columns
+        columns = [c for c in PAYMENT_IDENTITY + LEDGER_IDENTITY if c in df.columns] or df.columns
     return F.xxhash64(*[F.col(f"`{c}`") for c in columns], F.spark_partition_id())
 
 
@@ -171,7 +173,8 @@ def match_ledger(
     is_hot = F.coalesce(F.col(key).isin(hot_ids), F.lit(False))
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     p = p.withColumn("_hot", is_hot).withColumn("_salt", F.explode(salts))
-    salt = F.pmod(row_hash(l, l.columns), F.lit(buckets)).cast("int")
+    identity = [f"ledger_{c}" for c in LEDGER_IDENTITY if c in ledger.columns]
+    salt = F.pmod(row_hash(l, identity), F.lit(buckets)).cast("int")
     l = l.withColumn("_ledger_salt", F.when(F.col(lkey).isin(hot_ids), salt).otherwise(F.lit(0)))
     joined = p.join(l, match & (F.col("_salt") == F.col("_ledger_salt")), "left")
     return joined.where(~F.col("_hot") | F.col(lspread).isNotNull()).select(*out_cols)

@@ -11,6 +11,12 @@ from txnforge.operators.joins import lookup_join
 INDEX_KEYS = ("account_number", "holding_branch_key", "product_type_code")
 
 
+def register_rows(party_products: DataFrame, account_open: DataFrame) -> DataFrame:
+    """The rows of both registers as account, branch, product and customer key."""
+    register = account_open.select("curr_plc_acc_num", "holding_branch_key_source", "product_type_code", "ecif_composite_key")
+    return party_products.select(*INDEX_KEYS, "ecif_composite_key").union(register)
+
+
 def party_account_index(party_products: DataFrame, account_open: DataFrame) -> DataFrame:
     """One customer key per (account, branch, product).
 

@@ -7,6 +7,7 @@ to its distinct keys. No report repeats a row, whatever the other side repeats.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def _with_found_id(payments: DataFrame, ledger: DataFrame, config: EnrichConfig)
     return lookup_join(keyed, ids, ["_match_key"], ["_found_id"], config, broadcast=False)
 
 
+def unmatched_payments(payments: DataFrame, ledger: DataFrame, config: EnrichConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Payments without a ledger row."""
+    return _with_found_id(payments, ledger, config).where(F.col("_found_id").isNull()).select(*[f"`{c}`" for c in payments.columns])
+
+
 def match_exceptions(payments: DataFrame, ledger: DataFrame, config: EnrichConfig = DEFAULT_CONFIG) -> DataFrame:
     """Payments without a ledger row, each with its ``reason``.
 
@@ -37,7 +43,7 @@ def match_exceptions(payments: DataFrame, ledger: DataFrame, config: EnrichConfi
     """
     by_reference = rules.external_credit_flags(config)["external_credit_c"]
     reason = F.when(F.col("transaction_id").isNotNull(), "unknown_id").when(by_reference, "unknown_reference").otherwise("no_id")
-    return _with_found_id(payments, ledger, config).where(F.col("_found_id").isNull()).select(
+    return unmatched_payments(payments, ledger, config).select(
         "src_txn_id", "transaction_id", "account_servicer_reference", "cr_dr_ind", "instructing_agent_fi",
         *rules.named(rules.posting_date(config)), "amount", reason.alias("reason"),
     )
@@ -55,14 +61,17 @@ def daily_match_rates(payments: DataFrame, ledger: DataFrame, config: EnrichConf
     return _with_found_id(payments, ledger, config).groupBy(*rules.named(day | direction)).agg(*totals)
 
 
-def ledger_without_payment(payments: DataFrame, ledger: DataFrame, config: EnrichConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Ledger rows that no payment matches."""
+LEDGER_SUMMARY = ("txn_id", "source_transaction_id", "account_key", "cr_dr_code", "posting_date", "processing_date",
+                  "orig_curr_cd", "orig_curr_amount")
+
+
+def ledger_without_payment(
+    payments: DataFrame, ledger: DataFrame, config: EnrichConfig = DEFAULT_CONFIG, columns: Sequence[str] = LEDGER_SUMMARY
+) -> DataFrame:
+    """Ledger rows that no payment matches, with the given ``columns``."""
     keys = payments.select(ledger_match_key(payments, config).alias("_paid_id")).dropna().distinct()
     joined = lookup_join(ledger, keys, ["source_transaction_id"], ["_paid_id"], config, broadcast=False)
-    return joined.where(F.col("_paid_id").isNull()).select(
-        "txn_id", "source_transaction_id", "account_key", "cr_dr_code", "posting_date", "processing_date",
-        "orig_curr_cd", "orig_curr_amount",
-    )
+    return joined.where(F.col("_paid_id").isNull()).select(*columns)
 
 
 def incomplete_records(payments: DataFrame, config: EnrichConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -20,7 +20,6 @@ from txnforge.functions.columns import (
     as_day,
     decode,
     external_credit,
-    is_within,
     local_date,
 )
 
@@ -124,30 +123,12 @@ def bank_names(name: Column, config: EnrichConfig = DEFAULT_CONFIG) -> Rules:
     }
 
 
-def source_system_of_match(
-    processing_date, config: EnrichConfig = DEFAULT_CONFIG, prefix: str = "ref_"
-) -> Rules:
-    """``target_cd`` of a matched, valid source-system row; else the unknown marker.
-
-    A NULL ``target_cd`` on such a row stays NULL.
-    """
-    qualifies = (
-        (F.col(prefix + "typ") == F.lit(config.source_system_typ))
-        & (F.col(prefix + "source_id") == F.lit(config.source_system_source_id))
-        & (F.col(prefix + "source_cd") == F.lit(config.source_system_source_cd))
-        & is_within(as_day(processing_date), F.col(prefix + "effective_from"), F.col(prefix + "effective_to"))
-    )
-    value = F.when(F.coalesce(qualifies, F.lit(False)), F.col(prefix + "target_cd")).otherwise(
-        F.lit(config.unknown)
-    )
-    return {"source_system_cd": value}
-
-
 def source_system_of_flag(config: EnrichConfig = DEFAULT_CONFIG, prefix: str = "ref_") -> Rules:
-    """As ``source_system_of_match``, from a flag computed once per reference row.
+    """``target_cd`` of a matched, valid source-system row; else the unknown marker.
 
-    ``ref_is_source_system`` is NULL on rows without a match, which then get
-    the unknown marker.
+    ``ref_is_source_system`` is computed once per reference row. It is NULL on
+    rows without a match, which then get the unknown marker. A NULL
+    ``target_cd`` on a source-system row stays NULL.
     """
     value = F.when(F.col("ref_is_source_system"), F.col(prefix + "target_cd")).otherwise(F.lit(config.unknown))
     return {"source_system_cd": value}

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnforge.config import DEFAULT_CONFIG, EXAMPLE_PROCESSING_DATE, EXAMPLE_RUN_TIME
-from txnforge.operators import reconcile, rules
+from txnforge.operators import bank_periods, monitoring, pairing, reconcile, rules
 from txnforge.operators.conform import audit_columns
 from txnforge.operators.conform import conform_schema as conform_schema_op
 from txnforge.operators.joins import match_ledger as match_ledger_op
@@ -312,6 +312,62 @@ def customer_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def match_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched payments whose amount, currency or direction differs from the ledger's."""
+    return pairing.match_discrepancies(*_payments_and_ledger(spark, tables_dir), CONFIG)
+
+
+def reconcile_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and ledger rows in pairs, and what is left on both sides."""
+    return pairing.reconcile_ledger(*_payments_and_ledger(spark, tables_dir), CONFIG)
+
+
+def suggest_ledger_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest ledger row for payments that have none."""
+    return pairing.suggest_ledger_matches(*_payments_and_ledger(spark, tables_dir), CONFIG)
+
+
+def restated_bank_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose record names another bank than the one in force when they were posted."""
+    return bank_periods.restated_bank_names(_payments(spark, tables_dir), scan_table(spark, tables_dir, "ref_codes"), D, CONFIG)
+
+
+def bank_code_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which an institution code has no bank name or several."""
+    return bank_periods.bank_code_gaps(_payments(spark, tables_dir), scan_table(spark, tables_dir, "ref_codes"), CONFIG)
+
+
+# Monitoring ----------------------------------------------------------------
+
+def _registers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return scan_table(spark, tables_dir, "party_products"), scan_table(spark, tables_dir, "account_open")
+
+
+def linked_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers connected by shared accounts."""
+    return monitoring.linked_customers(*_registers(spark, tables_dir))
+
+
+def split_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who keep payments below the reporting limit but reach it within a day."""
+    return monitoring.split_payments(_payments(spark, tables_dir), *_registers(spark, tables_dir), CONFIG)
+
+
+def unusual_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a customer moves far more money than on any recent day."""
+    return monitoring.unusual_activity(_payments(spark, tables_dir), *_registers(spark, tables_dir), CONFIG)
+
+
+def round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose money returns to the paying account within a week."""
+    return monitoring.round_trips(_payments(spark, tables_dir))
+
+
+def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Party names that differ by one slip of spelling."""
+    return monitoring.name_variants(_payments(spark, tables_dir))
+
+
 # Whole records -------------------------------------------------------------
 
 def _inputs(spark: SparkSession, tables_dir: str):

@@ -9,7 +9,7 @@ the job before it reads any row; it never fills a missing column with NULLs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pandas as pd
@@ -95,8 +95,8 @@ def resolve_columns(
     return pairs
 
 
-def conform_frame(df: DataFrame, schema: T.StructType, name: str = "input") -> DataFrame:
-    """Bind an already loaded frame to ``schema`` (see the module docstring)."""
+def conform_frame(df: DataFrame, schema: T.StructType, name: str = "input", keep: Sequence[str] = ()) -> DataFrame:
+    """Bind an already loaded frame to ``schema`` (see the module docstring); columns to ``keep`` stay beside it."""
     pairs = resolve_columns(df.schema, schema, name)
     cols = []
     for wanted, actual in pairs:
@@ -105,7 +105,7 @@ def conform_frame(df: DataFrame, schema: T.StructType, name: str = "input") -> D
         else:
             expr = _convert(F.col(f"`{actual.name}`"), actual.dataType, wanted.dataType, f"{name}.{wanted.name}")
             cols.append(expr.alias(wanted.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def _leaves(schema: T.StructType, prefix: str = "") -> Iterator[str]:
@@ -118,17 +118,27 @@ def _leaves(schema: T.StructType, prefix: str = "") -> Iterator[str]:
             yield name
 
 
-def check_part_files(spark: SparkSession, path: str, schema: T.StructType, name: str = "input") -> None:
-    """Raise ``SchemaMismatch`` if any parquet file under ``path`` lacks a column of ``schema``.
+# Hadoop's names of object stores, and those that Arrow opens them by.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss", "gs": "gs"}
+
+
+def arrow_uri(path: str) -> str:
+    """The address by which Arrow opens a file that Spark names ``path``."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return "file://" + quote("/" + rest.lstrip("/"), safe="/")
+    if scheme in ("wasb", "wasbs"):
+        rest = rest.replace(".blob.", ".dfs.", 1)
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+
+def check_files(files: DataFrame, schema: T.StructType, name: str = "input") -> None:
+    """Raise ``SchemaMismatch`` if any of the parquet ``files`` (column path) lacks a column of ``schema``.
 
-    Spark takes a table's schema from one of its files. So if there are several, tasks read the footer of each.
-    Footers on storage that Arrow can't open are read through Spark, one after the other. A column that the
-    folder names give (``name=value``) need not be in the files.
+    Tasks read the footers. Those on storage that Arrow can't open are read through Spark, one after the other. A
+    column that the folder names give (``name=value``) need not be in the files.
     """
-    files = spark.read.format("binaryFile").load(path).select("path")
-    if files.limit(2).count() < 2:
-        return
-    wanted = set(_leaves(schema))
+    spark, wanted = files.sparkSession, set(_leaves(schema))
 
     def lacking(present: set[str], file: str) -> list[str]:
         folders = {part.split("=")[0].lower() for part in file.split("/")[:-1] if "=" in part}
@@ -141,9 +151,8 @@ def check_part_files(spark: SparkSession, path: str, schema: T.StructType, name:
         for frame in frames:
             rows = []
             for file in frame["path"]:
-                uri = quote(file.replace("file:/", "file:///", 1) if not file.startswith("file://") else file, safe="/:@")
                 try:
-                    system, at = fs.FileSystem.from_uri(uri)
+                    system, at = fs.FileSystem.from_uri(arrow_uri(file))
                     with system.open_input_file(at) as opened:
                         footer = pq.ParquetFile(opened).schema
                         rows.append((file, lacking({footer.column(i).path.lower() for i in range(len(footer))}, file)))
@@ -153,7 +162,7 @@ def check_part_files(spark: SparkSession, path: str, schema: T.StructType, name:
             if faulty:
                 yield pd.DataFrame(faulty, columns=["path", "missing"])
 
-    for row in files.mapInPandas(check, "path string, missing array<string>").toLocalIterator():
+    for row in files.select("path").mapInPandas(check, "path string, missing array<string>").toLocalIterator():
         missing = row.missing
         if missing is None:
             missing = lacking(set(_leaves(spark.read.parquet(row.path).schema)), row.path)
@@ -161,6 +170,13 @@ def check_part_files(spark: SparkSession, path: str, schema: T.StructType, name:
             raise SchemaMismatch(f"{name}: {row.path} lacks required column(s) {missing}")
 
 
+def check_part_files(spark: SparkSession, path: str, schema: T.StructType, name: str = "input") -> None:
+    """``check_files`` on all files under ``path``. Spark takes a table's schema from one of them, so one needs no check."""
+    files = spark.read.format("binaryFile").load(path).select("path")
+    if files.limit(2).count() == 2:
+        check_files(files, schema, name)
+
+
 def typed_scan(spark: SparkSession, path: str, schema: T.StructType, name: str = "input") -> DataFrame:
     """Read the parquet table at ``path`` under ``schema``, which each of its files must have."""
     table = conform_frame(spark.read.parquet(path), schema, name)
@@ -174,5 +190,9 @@ def scan_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def read_catalog_table(spark: SparkSession, qualified_name: str, table: str) -> DataFrame:
-    """Typed read of a catalog table such as ``db.name`` under ``table``'s schema."""
-    return conform_frame(spark.table(qualified_name), TABLE_SCHEMAS[table], qualified_name)
+    """Typed read of a catalog table such as ``db.name`` under ``table``'s schema, which each of its parquet files must have."""
+    frame = conform_frame(spark.table(qualified_name), TABLE_SCHEMAS[table], qualified_name)
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}").collect()}
+    if (details.get("Provider") or "").lower() == "parquet" and details.get("Location"):
+        check_part_files(spark, details["Location"], TABLE_SCHEMAS[table], qualified_name)
+    return frame

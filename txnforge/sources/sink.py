@@ -82,8 +82,9 @@ def save_records_table(
 ) -> None:
     """Save one date's records to a catalog table partitioned by date, replacing only that date.
 
-    The table is created empty if it doesn't exist, so a run stopped part-way can be repeated. The partition to
-    replace is named in the statement: whoever created the table, and with which options, other dates stay.
+    The table is created empty if it doesn't exist, so a run stopped part-way can be repeated. The date's old rows go
+    when the new ones are complete: a run that fails leaves them. Whoever created the table, and with which options,
+    other dates stay.
     """
     spark = records.sparkSession
     fields = [f for f in records.schema.fields if f.name != partition_column]
@@ -95,9 +96,11 @@ def save_records_table(
     view = f"txnforge_records_{uuid.uuid4().hex}"
     names = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != partition_column)
     records.createTempView(view)
+    # A date named in the statement would be emptied before the job starts; dynamic mode replaces what the job wrote.
+    mode, before = "spark.sql.sources.partitionOverwriteMode", spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set(mode, "dynamic")
     try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_column}` = DATE'{day}') SELECT {names} FROM `{view}`"
-        )
+        spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {names}, DATE'{day}' FROM `{view}`")
     finally:
+        spark.conf.set(mode, before)
         spark.catalog.dropTempView(view)
