@@ -7,18 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnforge.workspace import shared_root
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the shared checkpoint folder.
-
-    The session's own checkpoint folder is used; one is set only where the session has none.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint()
+from txnforge.workspace import saved
 
 
 def join_same(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,6 +34,12 @@ def text_pieces(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
         start = end
 
 
+def texts_of(docs: DataFrame, ids: DataFrame, broadcast_ids: int = 1_000_000) -> DataFrame:
+    """doc_id and text of the documents named by ``ids``; if these are few, the other texts stay where they are."""
+    ids = saved(ids.distinct())
+    return docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id")
+
+
 def keep_one_each(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``dropped`` names by doc_id and text_key, and with one row of those that repeat both.
 

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnforge.llm.common import join_same, keep_one_each, saved, utf8
+from txnforge.llm.common import join_same, keep_one_each, utf8
+from txnforge.workspace import saved
 
 _KEY = ["doc_id", "text_key"]
 

@@ -29,10 +29,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnforge.llm.common import saved, text_pieces
-from txnforge.llm.components import components
+from txnforge.llm.common import text_pieces, texts_of
 from txnforge.llm.words import mix, text_batches
+from txnforge.operators.components import components
 from txnforge.operators.joins import lookup_join
+from txnforge.workspace import saved
 
 SHINGLE_WORDS = 4
 CELLS = 256
@@ -137,12 +138,6 @@ def _alike(common: np.ndarray | int, total: np.ndarray | int, percent: int):
     return 100 * common >= percent * (total - common)
 
 
-def _texts(docs: DataFrame, ids: DataFrame, broadcast_ids: int = 1_000_000) -> DataFrame:
-    """The texts of the documents named by ``ids``; if these are few, the other texts stay where they are."""
-    ids = saved(ids.distinct())
-    return docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id")
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs of documents (a, b) that are alike."""
     sides = {side: sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("cells").alias(f"cells_{side}")) for side in "ab"}
@@ -161,7 +156,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
                     found.append(_alike(total - len(np.union1d(items[one], items[two])), total, percent))
                 yield part.loc[np.array(found, dtype=bool), ["a", "b"]]
 
-    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     first, second = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
     kind = pairs.schema["a"].dataType.simpleString()
     return saved(pairs.join(first, "a").join(second, "b").mapInPandas(verify, f"a {kind}, b {kind}"))
@@ -202,7 +197,7 @@ def _across(family: DataFrame, docs: DataFrame, percent: int, member_shingles: i
         return pd.DataFrame(found, columns=["a", "b"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return saved(blocks.join(_texts(docs, blocks.select("doc_id")), "doc_id").groupBy("centre", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}"))
+    return saved(blocks.join(texts_of(docs, blocks.select("doc_id")), "doc_id").groupBy("centre", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}"))
 
 
 def join_similar(docs: DataFrame, percent: int = 85, crowd: int = 8, broadcast_keys: int = 1_000_000) -> DataFrame:

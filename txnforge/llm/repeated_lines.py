@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnforge.llm.common import join_same, saved, utf8
+from txnforge.llm.common import join_same, utf8
+from txnforge.workspace import saved
 
 FIELD = "<*>"
 

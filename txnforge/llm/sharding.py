@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnforge.llm.common import saved, utf8
+from txnforge.llm.common import utf8
+from txnforge.workspace import saved
 
 _ORDER = ["first_id", "digest", "doc_id"]
 

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnforge.llm.common import saved, text_pieces
+from txnforge.llm.common import text_pieces
 from txnforge.operators.joins import lookup_join
+from txnforge.workspace import saved
 
 # Terms are runs of ASCII letters, in lower case, and of all characters beyond ASCII.
 _AS_TERMS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else ord(" ") for b in range(256))
