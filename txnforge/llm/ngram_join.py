@@ -162,42 +162,34 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
     return saved(pairs.join(first, "a").join(second, "b").mapInPandas(verify, f"a {kind}, b {kind}"))
 
 
-def _across(family: DataFrame, docs: DataFrame, percent: int, member_shingles: int = 1 << 20, query_shingles: int = 1 << 17) -> DataFrame:
-    """Links (a, b) that connect the documents of a family which are apart from its centre with others of it.
+def _across(family: DataFrame, sets: DataFrame, percent: int, member_block: int = 4096, query_block: int = 512) -> DataFrame:
+    """Pairs (a, b) of a family's documents that aren't connected yet and whose counts per cell allow them to be alike.
 
-    ``family`` has the columns centre, doc_id, n, root and asks (true for those apart from the centre). These are
-    compared with all of the family, both in blocks of a bounded number of shingles.
+    ``family`` has the columns centre, doc_id, n, root and asks (true for documents apart from the centre). These are
+    compared with all of the family, both in blocks of a bounded number of documents. Only counts are sent, no texts.
     """
     sizes = family.groupBy("centre").agg(
-        F.ceil(F.sum("n") / member_shingles).alias("members"), F.ceil(F.sum(F.when(F.col("asks"), F.col("n"))) / query_shingles).alias("queries"))
+        F.ceil(F.count("*") / member_block).alias("members"), F.ceil(F.count_if("asks") / query_block).alias("queries"))
     family = family.join(sizes.filter("queries > 0"), "centre")
     place = F.xxhash64("doc_id")
     others = F.transform(F.sequence(F.lit(1), "queries"), lambda j: F.struct(F.pmod(place, "members").alias("i"), j.alias("j"), F.lit(False).alias("query")))
     asking = F.transform(F.sequence(F.lit(0), F.col("members") - 1), lambda i: F.struct(i.alias("i"), (F.pmod(place, "queries") + 1).alias("j"), F.lit(True).alias("query")))
-    blocks = family.select("centre", "doc_id", "root", F.inline(F.when(F.col("asks"), F.concat(others, asking)).otherwise(others)))
+    counts = sets.select("doc_id", "cells").join(family, "doc_id")
+    blocks = counts.select("centre", "doc_id", "n", "root", "cells", F.inline(F.when(F.col("asks"), F.concat(others, asking)).otherwise(others)))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         members, queries = frame[~frame["query"]], frame[frame["query"]]
-        sets = [shingle_set(text) for text in members["text"]]
-        sizes, roots, ids = np.array([len(s) for s in sets], dtype=np.int64), members["root"].to_numpy(), members["doc_id"].to_numpy()
         found = []
-        if sets:
-            items, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-            order = np.argsort(items, kind="stable")
-            items, owner = items[order], owner[order]
-            for doc_id, root, text in zip(queries["doc_id"], queries["root"], queries["text"]):
-                own = shingle_set(text)
-                low, high = (np.searchsorted(items, own, side) for side in ("left", "right"))
-                common = np.zeros(len(sets), np.int64)
-                for a, b in zip(low, high):
-                    common[owner[a:b]] += 1
-                hits = np.flatnonzero(_alike(common, sizes + len(own), percent) & (roots != root))
-                # One link to each component is enough.
-                found += [(doc_id, ids[hits[i]]) for i in np.unique(roots[hits], return_index=True)[1]]
+        if len(members):
+            cells, ids, root, n = np.stack(members["cells"].to_numpy()), *(members[c].to_numpy() for c in ("doc_id", "root", "n"))
+            for row in queries.itertuples():
+                differ = np.abs(cells - row.cells).sum(axis=1, dtype=np.int64)
+                possible = ((100 + percent) * differ <= (100 - percent) * (n + row.n)) & (root != row.root)
+                found += [(max(row.doc_id, other), min(row.doc_id, other)) for other in ids[possible]]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return saved(blocks.join(texts_of(docs, blocks.select("doc_id")), "doc_id").groupBy("centre", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}"))
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    return blocks.groupBy("centre", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
 def join_similar(docs: DataFrame, percent: int = 85, crowd: int = 8, broadcast_keys: int = 1_000_000) -> DataFrame:
@@ -238,7 +230,7 @@ def join_similar(docs: DataFrame, percent: int = 85, crowd: int = 8, broadcast_k
 
     few = apart.filter(F.col("size") <= crowd).select("key", "doc_id", "root")
     other = few.select("key", F.col("doc_id").alias("b"), F.col("root").alias("other_root"))
-    pairs = few.join(other, "key").filter("root < other_root").select(F.col("doc_id").alias("a"), "b").distinct()
+    pairs = few.join(other, "key").filter("root < other_root").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"))
 
     many = apart.filter(F.col("size") > crowd)
     needy = many.groupBy("doc_id", "band").agg(F.count("*").alias("crowded"), F.max("spare").alias("spare")).filter("2 * crowded > spare")
@@ -246,7 +238,8 @@ def join_similar(docs: DataFrame, percent: int = 85, crowd: int = 8, broadcast_k
     centre_roots = roots.select(F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))
     family = many.select("centre", "doc_id", "n", "root").distinct().join(centre_roots, "centre", "left").select(
         "centre", "doc_id", "n", "root", (F.col("root") != F.coalesce("centre_root", "centre")).alias("asks"))
-    links = links.union(_verified(pairs, sets, docs, percent)).union(_across(saved(family), docs, percent)).union(same)
+    pairs = pairs.union(_across(saved(family), sets, percent)).distinct()
+    links = links.union(_verified(pairs, sets, docs, percent)).union(same)
 
     roots = components(links)
     return sets.join(roots, F.col("doc_id") == F.col("node"), "left").select(
