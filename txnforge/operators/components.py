@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnforge.workspace import saved
 
 
-def _towards_least(links: DataFrame, larger: bool) -> DataFrame:
+def _towards_least(links: DataFrame, larger: bool, tasks: int) -> DataFrame:
     """Link the neighbours of each node a to the least of them and a: those above a, or a itself and those below."""
     if larger:
         links = links.union(links.select("b", "a"))
@@ -18,7 +18,7 @@ def _towards_least(links: DataFrame, larger: bool) -> DataFrame:
         moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(joined.select("a", "least"))
-    return moved.filter("a > b").distinct()
+    return moved.filter("a > b").coalesce(tasks).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -36,4 +36,7 @@ def components(links: DataFrame) -> DataFrame:
         if seen == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = seen
-        links = saved(_towards_least(_towards_least(links, larger=True), larger=False))
+        # Links are few beside the rows they come from: as many tasks would write mostly empty shuffle files.
+        tasks = max(8, seen[0] // 100_000)
+        larger = _towards_least(links.coalesce(tasks), True, tasks)
+        links = saved(_towards_least(larger.coalesce(tasks), False, tasks))
