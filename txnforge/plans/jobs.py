@@ -33,6 +33,7 @@ from txnforge.operators.reference import source_system_flag
 from txnforge.plans import daily, enrich
 from txnforge.sources.scan import scan_table
 from txnforge.streaming.enrich_stream import start_enrich_stream
+from txnforge.streaming.match_stream import declare_complete, read_matches, start_match_stream
 from txnforge.workspace import new_folder
 
 D = EXAMPLE_PROCESSING_DATE
@@ -429,3 +430,20 @@ def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     return spark.read.parquet(output).select(*RECORD_VIEW)
 
+
+def match_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match the folder's payment and ledger files as two streams, and read the output back.
+
+    The first run reads all files present, and holds what may still find a
+    partner. The second, from the same checkpoint, learns that the feeds have
+    ended and writes the payments that were held.
+    """
+    folder = tables_dir.rstrip("/")
+    output = new_folder(spark, "match_stream")
+    for _ in range(2):
+        start_match_stream(
+            spark, f"{folder}/payments*.parquet", f"{folder}/ledger*.parquet", output, output + "-checkpoint",
+            output + "-notices", within="30 days", delay="366 days", config=CONFIG,
+        ).awaitTermination()
+        declare_complete(spark, output + "-notices")
+    return read_matches(spark, output)

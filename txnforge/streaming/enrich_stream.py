@@ -17,7 +17,6 @@ import datetime as dt
 from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,30 +25,9 @@ from txnforge.config import DEFAULT_CONFIG, EnrichConfig
 from txnforge.operators.joins import fits_broadcast, ledger_match_key
 from txnforge.plans.enrich import enrich_payments
 from txnforge.schemas import PAYMENTS
-from txnforge.sources.scan import check_files, check_part_files, conform_frame, resolve_columns
+from txnforge.sources.scan import check_files
 from txnforge.sources.sink import write_records
-
-FILE = "_file"
-
-
-def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the payment files under ``source``, bound to the payment schema, with each row's file in ``_file``.
-
-    The schema of every file already present is checked first, so a missing
-    column fails the query before it starts; with no file present yet the
-    stream reads files under the fixed payment schema.
-    """
-    try:
-        present = spark.read.parquet(source).schema
-    except AnalysisException:
-        present = PAYMENTS
-    else:
-        check_part_files(spark, source, PAYMENTS, "payments")
-    resolve_columns(present, PAYMENTS, source)
-    reader = spark.readStream.schema(present)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform_frame(reader.parquet(source), PAYMENTS, "payments", [F.col("_metadata.file_path").alias(FILE)])
+from txnforge.streaming.file_stream import FILE, table_stream
 
 
 def _check_batch(payments: DataFrame) -> None:
@@ -96,6 +74,6 @@ def start_enrich_stream(
         finally:
             payments.unpersist()
 
-    writer = payment_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = table_stream(spark, source, PAYMENTS, "payments", max_files_per_trigger).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
