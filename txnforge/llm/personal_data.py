@@ -6,20 +6,26 @@ spelt out, numbers grouped in other ways. Gradient-boosted trees rate each
 proposal by its format and its surroundings, and those that reach the calibrated
 threshold of their kind are added.
 
-The trees learn from the texts themselves: proposals that the strict patterns
-confirm are the positive examples, all others the negative ones.
+The trees learn from the texts themselves. Strict spans, rewritten in other
+spellings where they stand, are the positive examples; proposals in the texts as
+they are, outside all strict spans, are the negative ones. Of the latter, those
+that may well be personal data count as positive if their marks are spelt out,
+and are left out of the training otherwise.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnforge.llm.common import bounded_sample
 from txnforge.llm.words import text_batches
@@ -34,11 +40,20 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_AT, _DOT = r"(?: ?(?:@|\(at\)|\[at\]) ?)", r"(?:\.| ?(?:\(dot\)|\[dot\]|\[\.\]) ?)"
+# Numbers are limited only by the digits that an address, card or phone number can have.
 _PROPOSALS = (
-    re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,64}){0,8}", re.I),
-    re.compile(r"(?<![0-9.])[0-9]{1,4}(?:(?:\.|\[\.\]|,)[0-9]{1,4}){3}(?![0-9])"),
-    re.compile(r"(?<![0-9])[0-9](?:[ ./_-]?[0-9]){11,18}(?![0-9])"),
-    re.compile(r"(?<![\w+])(?:\+|00|\()?[0-9][ ()./0-9-]{5,20}[0-9](?![0-9])"),
+    re.compile(rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)+", re.I),
+    re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])", re.I),
+    re.compile(r"(?<![0-9])[0-9](?:[ ./_-]?[0-9]){15,18}(?![0-9])"),
+    re.compile(r"(?<![\w+])[+(]?[0-9](?:[ ()./-]{0,3}[0-9]){7,14}(?![0-9])"),
+)
+# Other spellings of strict spans: of the @ and the host's dots, of an IP address's dots, of a card's gaps, and of a phone number's + and gaps.
+_SPELLINGS = (
+    ((" (at) ", " (dot) "), (" [at] ", " [dot] "), ("(at)", "(dot)"), (" [at] ", ".")),
+    ("[.]", "[dot]", " (dot) "),
+    (".", "/", "_"),
+    (("00", " "), ("", " "), ("", "."), ("", "/"), ("", "-")),
 )
 _CUES = (r"mail|contact|write|adresse|correo", r"\bip\b|host|server|addr", r"card|visa|karte|carte|tarjeta|iban", r"tel|phone|call|mobil|fax|ruf")
 _CUES = tuple(re.compile(c, re.I) for c in _CUES)
@@ -94,6 +109,29 @@ def proposals(text: str) -> list[Span]:
     return found
 
 
+def _plain(kind: int, own: str) -> str:
+    """A proposal in the spelling of the strict patterns."""
+    if kind == 0:
+        return re.sub(_DOT, ".", re.sub(_AT, "@", own, flags=re.I), flags=re.I)
+    if kind == 1:
+        return re.sub(_DOT, ".", own, flags=re.I)
+    digits = re.sub("[^0-9]", "", own)
+    return digits if kind == 2 else "+" + digits
+
+
+def respelt(kind: int, own: str, choice: int) -> str:
+    """A strict span in one of the other spellings of its kind."""
+    spelling = _SPELLINGS[kind][choice % len(_SPELLINGS[kind])]
+    if kind == 0:
+        name, host = own.split("@")
+        return name + spelling[0] + host.replace(".", spelling[1])
+    if kind == 1:
+        return own.replace(".", spelling)
+    if kind == 2:
+        return spelling.join(re.findall("[0-9]{1,4}", re.sub("[^0-9]", "", own)))
+    return spelling[0] + spelling[1].join(re.findall("[0-9]+", own))
+
+
 def describe(text: str, span: Span) -> list[float]:
     """What the trees see of a span: its kind, format and surroundings."""
     kind, start, end = span
@@ -163,38 +201,83 @@ def boost(x: np.ndarray, y: np.ndarray, trees: int = 30, rate: float = 0.3, prec
         right = np.cumsum(y[held][own][order]) / np.arange(1, own.sum() + 1)
         enough = np.flatnonzero((right >= precision) & (p[own][order] >= 0.5))
         if len(enough):
-            model.thresholds[kind] = p[own][order][enough[-1]]
+            lower = np.append(p[own][order], 0.0)[enough[-1] : enough[-1] + 2]  # the last accepted score and the next one
+            model.thresholds[kind] = max(0.5, lower.mean())
     return model
 
 
-def train(docs: DataFrame, max_texts: int = 20_000) -> Trees:
-    """Train on the proposals in at most ``max_texts`` texts that hold an @ or three digits in a row."""
-    def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _merged(spans: Sequence[Span]) -> list[tuple[int, int]]:
+    """The stretches of text that the spans cover, in order."""
+    stretches: list[tuple[int, int]] = []
+    for start, end in sorted((a, b) for _, a, b in spans):
+        if stretches and start < stretches[-1][1]:
+            stretches[-1] = (stretches[-1][0], max(end, stretches[-1][1]))
+        else:
+            stretches.append((start, end))
+    return stretches
+
+
+def _touches(stretches: list[tuple[int, int]], span: Span) -> bool:
+    """Whether a span overlaps one of the ordered, separate stretches: if any, it is the last that begins before its end."""
+    place = bisect_left(stretches, (span[2],))
+    return place > 0 and stretches[place - 1][1] > span[1]
+
+
+def _candidates(text: str, strict: Sequence[Span]) -> list[Span]:
+    """The proposals that overlap no strict span."""
+    stretches = _merged(strict)
+    return [s for s in proposals(text) if not _touches(stretches, s)]
+
+
+def examples(text: str) -> Iterator[tuple[list[float], bool]]:
+    """What the trees learn from a text: descriptions of spans, and whether these are personal data."""
+    strict = strict_spans(text)
+    for kind, start, end in strict:
+        own = respelt(kind, text[start:end], crc32(text[start:end].encode()))
+        before = text[max(0, start - 32) : start]
+        changed, span = before + own + text[end : end + 32], (kind, len(before), len(before) + len(own))
+        for other in proposals(changed):
+            if _touches([span[1:]], other):
+                yield describe(changed, other), other == span
+    for span in _candidates(text, strict):
+        kind, own = span[0], text[span[1] : span[2]]
+        plain = _plain(kind, own)
+        likely = (kind, 0, len(plain)) in strict_spans(plain) and (kind < 3 or bool(_CUES[3].search(text[max(0, span[1] - 24) : span[1]])))
+        spelt_out = bool(re.search(r"[(\[](?:at|dot|\.)[)\]]", own, re.I))
+        if spelt_out or not likely:
+            yield describe(text, span), likely
+
+
+def train(docs: DataFrame, max_texts: int = 20_000, max_examples: int = 100_000) -> Trees:
+    """Train on at most ``max_examples`` spans, chosen by hash, of at most ``max_texts`` texts that hold an @, (at), [at] or three digits in a row."""
+    def found_in(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
             for text in frame["text"]:
-                strict = strict_spans(text)
-                for span in proposals(text)[:50]:  # a text with very many numbers is no better example than one with some
-                    rows.append((describe(text, span), any(k == span[0] and a < span[2] and span[1] < b for k, a, b in strict)))
-            yield pd.DataFrame(rows, columns=["x", "y"])
-
-    sample = bounded_sample(docs.select("doc_id", "text").filter(r"text rlike '@|[0-9]{3}'"), max_texts)
-    found = sample.mapInPandas(examples, "x array<double>, y boolean").toPandas()
-    found = found.iloc[np.argsort(pd.util.hash_array(found["x"].astype(str).to_numpy()), kind="stable")]  # whatever the order of tasks
+                yield pd.DataFrame(examples(text), columns=["x", "y"])
+
+    sample = bounded_sample(docs.select("doc_id", "text").filter(r"text rlike '(?i)@|[(\\[]at[)\\]]|[0-9]{3}'"), max_texts)
+    found = sample.mapInPandas(found_in, "x array<double>, y boolean")
+    found = found.orderBy(F.xxhash64("x"), "x", "y").limit(max_examples).toPandas()  # the same whatever the order of tasks
     width = len(describe(" ", (0, 0, 1)))
     return boost(np.array(found["x"].tolist(), dtype=float).reshape(len(found), width), found["y"].to_numpy(dtype=float))
 
 
 def all_spans(text: str, model: Trees) -> tuple[list[Span], list[Span]]:
-    """The strict spans, and these together with the proposals that the model accepts and that overlap none of them."""
-    strict, taken = strict_spans(text), []
-    open_ = [s for s in proposals(text) if not any(a < s[2] and s[1] < b for _, a, b in strict)]
-    if open_:
-        scores = model.probability(np.array([describe(text, s) for s in open_], dtype=float))
-        for score, span in sorted(zip(-scores, open_)):
-            if -score >= model.thresholds[span[0]] and not any(a < span[2] and span[1] < b for _, a, b in taken):
-                taken.append(span)
-    return strict, sorted(strict + taken)
+    """The strict spans, and these together with the proposals that the model accepts and that overlap none of them.
+
+    Of accepted proposals that overlap, the likeliest is taken.
+    """
+    strict = strict_spans(text)
+    added: list[Span] = []
+    candidates = _candidates(text, strict)
+    if candidates:
+        scores = model.probability(np.array([describe(text, s) for s in candidates], dtype=float))
+        taken: list[tuple[int, int]] = []
+        for score, span in sorted(zip(-scores, candidates)):
+            if -score >= model.thresholds[span[0]] and not _touches(taken, span):
+                insort(taken, span[1:])
+                added.append(span)
+    return strict, sorted(strict + added)
 
 
 def written(spans: Sequence[Span]) -> str:
