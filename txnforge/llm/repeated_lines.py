@@ -1,10 +1,11 @@
 """Removal of lines that recur across documents, also where some of their fields vary.
 
 Lines are sorted into a tree of fixed depth: by their number of words, then by
-their first words, where a number counts as a variable field. The
-lines of a leaf share a template: the words that most of them have at each
-place, with the other places left open. A line follows the template if it agrees
-with it at enough places. Templates that enough documents follow are dropped.
+their words in four runs, from the leading to the last ones. A number is a
+variable field wherever it stands. Besides the branch of its own words, a line
+follows branches that leave one of the four runs open, so names and other
+variable words may stand there. Each leaf is thus a template of its own, however
+much other text begins alike. Templates that enough documents follow are dropped.
 """
 
 from __future__ import annotations
@@ -15,72 +16,69 @@ from pyspark.sql import functions as F
 from txnforge.llm.common import join_same, utf8
 from txnforge.workspace import saved
 
-FIELD = "<*>"
+_BLANK = " \t\r"
+_RUNS = ["run0", "run1", "run2", "run3"]
 
 
-def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """All lines but empty ones: doc_id, text_key, at, words, leaf and line (hashes)."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lines = docs.select("doc_id", F.xxhash64(utf8()).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = lines.filter(F.translate("line", " \t\r", "") != "")
-    fields = F.regexp_replace(F.trim("line"), "[0-9]+", FIELD)
+def _lines(docs: DataFrame) -> DataFrame:
+    """All lines but empty ones: doc_id, text_key, at, size (number of words) and the hashes of their four runs of words."""
+    # The key is computed before the lines are parted, as it would else be computed again for each of them.
+    texts = docs.select("doc_id", F.xxhash64(utf8()).alias("text_key"), F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
+    lines = texts.select("doc_id", "text_key", F.posexplode("lines").alias("at", "line"))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(_BLANK))).filter("line != ''")
     # A line of nothing but numbers has no words that could make a template; it recurs only as it is.
-    open_ = F.when(F.translate(fields, FIELD + " \t\r.,:;/()+-", "") == "", F.trim("line")).otherwise(fields)
-    return lines.select("doc_id", "text_key", "at", F.split(open_, " ").alias("words")).select(
-        "*", F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"), F.xxhash64("words").alias("line"))
+    fields = F.when(F.col("line").rlike(r"[^0-9 \t.,:;/()+-]"), F.regexp_replace("line", "[0-9]+", "0")).otherwise(F.col("line"))
+    words = lines.select("doc_id", "text_key", "at", F.split(fields, " ").alias("words")).withColumn("size", F.size("words"))
+    start = [F.floor(F.col("size") * i / 4).cast("int") for i in range(5)]
+    runs = [F.xxhash64(F.slice("words", a + 1, b - a)).alias(name) for name, a, b in zip(_RUNS, start, start[1:])]
+    return words.select("doc_id", "text_key", "at", "size", *runs)
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = 5, min_words: int = 4, depth: int = 4, agreement: float = 0.7,
-                    short_documents: int = 50, long_words: int = 20, broadcast_leaves: int = 500_000) -> DataFrame:
-    """Hashes ``leaf`` and ``line`` of the distinct lines whose template recurs in enough texts.
+def _leaves(lines: DataFrame, open_words: int) -> DataFrame:
+    """A row for each leaf that a line reaches, with ``open`` telling whether the leaf leaves a run of words open."""
+    exact = F.xxhash64("size", *_RUNS)
+    opened = [F.xxhash64("size", F.lit(name), *(r for r in _RUNS if r != name)) for name in _RUNS]
+    leaves = F.when(F.col("size") >= open_words, F.array(exact, *opened)).otherwise(F.array(exact))
+    return lines.select("doc_id", "text_key", "at", "size", F.posexplode(leaves).alias("branch", "leaf")).withColumn("open", F.col("branch") > 0)
 
-    These are ``min_documents`` as a rule, ``short_documents`` for lines of fewer than ``min_words`` words, which recur
-    by chance more easily, and two for lines of ``long_words`` words or more, which hardly do. Exact copies of a text
-    count once.
-    """
-    lines = _lines(docs, depth)
-    size = F.size("words")
-    needed = F.when(size < min_words, short_documents).when(size >= long_words, min(2, min_documents)).otherwise(min_documents)
-    once = lines.groupBy("leaf", "line", "text_key").agg(F.first(needed).alias("needed"))
-    counted = saved(once.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.first("needed").alias("needed")))
-    leaves = counted.groupBy("leaf").agg(F.sum("texts").alias("leaf_texts"), F.count("*").alias("variants"), F.first("needed").alias("needed"))
-    # Only a leaf with several variants, of which enough documents have one, can hold a template with open places.
-    shared = leaves.filter((F.col("leaf_texts") >= F.col("needed")) & (F.col("variants") > 1)).select("leaf", "leaf_texts")
-    shared = saved(shared)
-    variants = counted.join(shared, "leaf")
-    keys = shared.select("leaf")
-    # Few leaves are shared as a rule: then the lines needn't cross the network to find out which are theirs.
-    keys = F.broadcast(keys) if keys.limit(broadcast_leaves + 1).count() <= broadcast_leaves else keys
-    examples = lines.join(keys, "leaf").groupBy("leaf", "line").agg(F.first("words").alias("words"))
-    places = saved(
-        examples.join(variants, ["leaf", "line"])
-        .select("leaf", "line", "texts", "needed", "leaf_texts", F.posexplode("words").alias("place", "word"))
-        .select("leaf", "line", "texts", "needed", "leaf_texts", "place", F.xxhash64("word").alias("word"))
-    )
-    usual = places.groupBy("leaf", "place", "word").agg(F.sum("texts").alias("n"), F.max("leaf_texts").alias("all")).filter("n * 2 > all")
-    agreeing = (
-        places.join(usual.select("leaf", "place", "word", F.lit(1).alias("agrees")), ["leaf", "place", "word"], "left")
-        .groupBy("leaf", "line").agg(F.max("texts").alias("texts"), F.max("needed").alias("needed"), (F.count("agrees") / F.count("*")).alias("share"))
-        .filter(F.col("share") >= agreement)
-    )
-    templates = agreeing.groupBy("leaf").agg(F.sum("texts").alias("n"), F.max("needed").alias("needed")).filter("n >= needed").select("leaf")
-    following = agreeing.join(templates, "leaf").select("leaf", "line")
-    return counted.filter("texts >= needed").select("leaf", "line").union(following).distinct()
+
+def _needed(min_documents: int, min_words: int, short_documents: int, long_words: int) -> Column:
+    """How many texts must share a leaf for its lines to count as recurring."""
+    fixed = F.when(F.col("open"), F.floor(F.col("size") * 3 / 4)).otherwise(F.col("size"))
+    short = fixed < F.when(F.col("open"), 2 * min_words).otherwise(min_words)
+    long = ~F.col("open") & (fixed >= long_words)
+    return F.when(short, short_documents).when(long, min(2, min_documents)).otherwise(min_documents)
 
 
-def drop_recurring_lines(docs: DataFrame, depth: int = 4, **options) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, min_words: int = 4, short_documents: int = 50, long_words: int = 20,
+                         open_words: int = 7, broadcast_leaves: int = 500_000) -> DataFrame:
     """Every document's text without the lines whose template recurs across documents.
 
     ``docs`` needs the columns doc_id and text; others are ignored. Returns one row per row of ``docs``: doc_id,
-    text (what is left), n_lines and n_dropped. Empty lines always stay. ``options`` are those of
-    :func:`recurring_lines`. Null counts as an empty text. Rows that repeat doc_id and text get the same result each.
+    text (what is left), n_lines and n_dropped. Empty lines always stay. Null counts as an empty text. Rows that
+    repeat doc_id and text get the same result each. No rows give no rows.
+
+    A template recurs if ``min_documents`` texts follow it; exact copies of a text count once. Lines of fewer than
+    ``min_words`` words recur by chance more easily, so they need ``short_documents``, as do templates with an open
+    run and fewer than twice as many fixed words. Lines of ``long_words`` words or more hardly do: two texts suffice
+    if they agree in all words. Lines of fewer than ``open_words`` words have no open run.
     """
-    recurring = saved(recurring_lines(docs, depth=depth, **options))
-    hits = _lines(docs, depth).drop("words").join(recurring, ["leaf", "line"])
+    lines = saved(_lines(docs))
+    leaves = _leaves(lines, open_words)
+    needed = _needed(min_documents, min_words, short_documents, long_words)
+    followers = leaves.groupBy("leaf", "text_key").agg(F.first(needed).alias("needed"))
+    recurring = saved(followers.groupBy("leaf").agg(F.count("*").alias("texts"), F.first("needed").alias("needed")).filter("texts >= needed").select("leaf"))
+    # Few leaves recur as a rule: then the lines needn't cross the network to find out which are theirs.
+    few = recurring.limit(broadcast_leaves + 1).count() <= broadcast_leaves
+    hits = leaves.join(F.broadcast(recurring) if few else recurring, "leaf", "left_semi")
     dropped = hits.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))
     texts = docs.select("doc_id", F.xxhash64(utf8()).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    lines: Column = F.split("text", "\n")
-    joined = join_same(texts, dropped, ["doc_id", "text_key"], "left").select(
-        "doc_id", F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"), lines.alias("lines"))
-    left = F.filter("lines", lambda _, i: ~F.array_contains(F.col("dropped"), i))
-    return joined.select("doc_id", F.array_join(left, "\n").alias("text"), F.size("lines").alias("n_lines"), F.size("dropped").alias("n_dropped"))
+    joined = join_same(texts, dropped, ["doc_id", "text_key"], "left")
+    lines_of = F.split("text", "\n")
+    rest = F.array_except(F.sequence(F.lit(0), F.size(lines_of) - 1), "dropped")
+    # As the only item of an array, the lines are split once, not again for each of them.
+    once = F.array(F.struct(lines_of.alias("lines"), rest.alias("rest")))
+    left = F.transform(once, lambda row: F.array_join(F.transform(row["rest"], lambda i: row["lines"][i]), "\n"))[0]
+    return joined.select(
+        "doc_id", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(left).alias("text"), F.size(lines_of).alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))
