@@ -5,7 +5,8 @@ smallest capacity under which the runs fit into the shards is found by binary
 search over capacities; each one is checked greedily, by filling shard after
 shard. Sizes stay in Spark: the search works on a table of bounded size that
 tells where the last group before each of many places ends. Wherever the table
-is too coarse to decide, it is made finer, which takes a few passes.
+is too coarse to decide, it is made finer, which takes a few passes. Under that
+capacity, the cuts are then moved to where the shards are most even.
 """
 
 from __future__ import annotations
@@ -94,8 +95,31 @@ def _undecided(low: int, high: int, shards: int, limits: np.ndarray, ends: np.nd
     return {i for i in gaps if limits[i] - limits[i - 1] > 1}
 
 
+def _even(ends: np.ndarray, cuts: list[int], total: int, places: int = 1024) -> list[int]:
+    """Cuts at the given ends of groups that make the sizes most even (least squares), with no shard above the present largest."""
+    capacity = np.diff([0, *cuts, total]).max()
+    step = -(-len(ends) // places)
+    tried = ends[::step]
+    for _ in range(2):  # first at places far apart, then close to the cuts found there
+        tried = np.unique([0, *tried, *cuts, total])
+        size = (tried - tried[:, None]).astype(float)
+        cost = np.where((size >= 0) & (size <= capacity), (size / total) ** 2, np.inf)
+        least, origins = cost[0], []
+        for _ in cuts:
+            ways = least[:, None] + cost
+            origins.append(ways.argmin(axis=0))
+            least = ways.min(axis=0)
+        at, found = len(tried) - 1, []
+        for origin in reversed(origins):
+            at = origin[at]
+            found.append(int(tried[at]))
+        cuts = found[::-1]
+        tried = np.concatenate([ends[max(i - step, 0) : i + step + 1] for i in np.searchsorted(ends, cuts)] or [ends[:0]])
+    return cuts
+
+
 def _cuts(groups: DataFrame, total: int, largest: int, shards: int, places: int) -> list[int]:
-    """Where all shards but the last end, under the smallest capacity that suffices."""
+    """Where all shards but the last end: as evenly as possible under the smallest capacity that suffices."""
     low = max(-(-total // shards), largest)  # no capacity below can hold the groups
     high = min(total, -(-total // shards) + largest)  # a shard is left only when less than the largest group still fits
     limits = np.unique(np.linspace(0, total, places).astype(np.int64))
@@ -106,7 +130,7 @@ def _cuts(groups: DataFrame, total: int, largest: int, shards: int, places: int)
         tried = range(low, high)
         low, high = (low + bisect_left(tried, True, key=lambda c: enough(c, hopeful)) for hopeful in (True, False))
         if low == high and fill(low, True) == fill(low, False):
-            return fill(low, True)
+            return _even(np.unique(ends), fill(low, True), total)
         gaps = _undecided(low, high, shards, limits, ends)
         finer = [np.linspace(limits[i - 1], limits[i], places // len(gaps) + 3).astype(np.int64) for i in gaps]
         limits = np.unique(np.concatenate([limits, *finer]))
@@ -115,6 +139,8 @@ def _cuts(groups: DataFrame, total: int, largest: int, shards: int, places: int)
 def assign_shards(docs: DataFrame, shards: int = 8, places: int = 1 << 14) -> DataFrame:
     """Put every document into one of ``shards`` shards, such that the largest shard is as small as it can be.
 
+    The other shards are as even as the order of documents allows.
+
     ``docs`` needs the columns doc_id and text; others are ignored. A document's size is the UTF-8 bytes of its
     text plus 1. Documents with equal texts (null equals empty) share a shard; groups are ordered by their
     smallest doc_id. Returns one row per row of ``docs``: doc_id, size, text_crc32, law ("bytes"), shard,
