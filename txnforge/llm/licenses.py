@@ -33,6 +33,27 @@ SENTENCES = {
                 " later version.",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the"
                     " implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "gpl-2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
+                  " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any"
+                  " later version.",
+    "gpl-2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
+                  " License version 2 as published by the Free Software Foundation.",
+    "lgpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+                   " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
+                   " any later version.",
+    "lgpl-2-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+                   " Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your"
+                   " option) any later version.",
+    "lgpl-warranty": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the"
+                     " implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "agpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General"
+                   " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
+                   " any later version.",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+                 " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc-by-4": "Licensed under CC BY 4.0.",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
@@ -55,6 +76,15 @@ RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
     ("GPL-3.0-only", ["gpl-3-short"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
+    ("GPL-2.0-only", ["gpl-2-only", "gpl-warranty"]),
+    ("GPL-2.0-or-later", ["gpl-2-free", "gpl-warranty"]),
+    ("LGPL-2.1-or-later", ["lgpl-2-free", "lgpl-warranty"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-free", "gpl-warranty"]),
+    ("AGPL-3.0-or-later", ["agpl-3-free", "gpl-warranty"]),
+    ("MPL-2.0", ["mpl-2"]),
+    ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
