@@ -19,6 +19,7 @@ from txnforge.workspace import saved
 
 
 DIMENSIONS = ("source", "lang", "topic")
+_CELL = "cell (of the sample)"  # unlike any column of the documents
 
 # The kind of content that a document's topic names: the first pattern found decides.
 TOPICS = {
@@ -48,17 +49,21 @@ def _targets(cells: DataFrame, dimension: str, shares: Mapping[str, float] | Non
         share = F.pow("words", F.lit(flatten))
     else:
         share = sum((F.when(F.col(dimension) == value, float(s)).otherwise(0.0) for value, s in shares.items()), F.lit(0.0))
-    total = Window.partitionBy(F.lit(0))  # over one row per value
-    return values.select(F.col(dimension).alias("value"), share.alias("share")).withColumn("share", F.col("share") / F.sum("share").over(total))
+    values = values.select(F.col(dimension).alias("value"), share.alias("share"))
+    total = values.agg(F.sum("share")).first()[0]
+    return values.withColumn("share", F.col("share") / F.lit(total))
 
 
 def calibrate(cells: DataFrame, keep: float = 0.8, shares: Mapping[str, Mapping[str, float]] | None = None,
-              flatten: float = 0.9, passes: int = 9, saved_every: int = 3) -> DataFrame:
+              flatten: float = 0.9, tolerance: float = 1e-3, passes: int = 60, saved_every: int = 3) -> DataFrame:
     """Add the sampling ``probability`` to each combination of source, lang and topic with its number of ``words``.
 
     ``shares`` may name the target share of each value of a dimension. A dimension without an entry gets the shares
     it has, raised to the power ``flatten``, so that large sources give way to small ones. ``keep`` is the share of
     all words that the sample aims at.
+
+    The fitting ends when a pass changes no probability by more than ``tolerance``: then the targets hold, or as nearly
+    as the words at hand allow. If that takes more than ``passes`` passes, it raises a RuntimeError.
     """
     kept = cells.agg(F.sum("words")).first()[0] or 0
     for dimension in DIMENSIONS:
@@ -66,12 +71,18 @@ def calibrate(cells: DataFrame, keep: float = 0.8, shares: Mapping[str, Mapping[
         cells = cells.join(target, cells[dimension].eqNullSafe(target["value"])).drop("value")
     cells = saved(cells.withColumn("weight", F.col("words") * F.lit(keep)))
     for i in range(1, passes + 1):
+        cells = cells.withColumn("before", F.col("weight"))
         for dimension in DIMENSIONS:
             now = F.sum("weight").over(Window.partitionBy(dimension))
             raked = F.col("weight") * F.col(f"{dimension}_share") * F.lit(keep * kept) / now
             cells = cells.withColumn("weight", F.when(now > 0, F.least(F.col("words").cast("double"), raked)).otherwise(0.0))
         if i % saved_every == 0 or i == passes:
             cells = saved(cells)
+            change = cells.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.col("words"))).first()[0] or 0
+            if change <= tolerance:
+                break
+    else:
+        raise RuntimeError(f"probabilities still change by {change:.2g} after {passes} passes; allow more passes or a larger tolerance")
     return cells.select(*DIMENSIONS, "words", (F.col("weight") / F.col("words")).alias("probability"))
 
 
@@ -87,14 +98,15 @@ def sampling(docs: DataFrame, seed: int = 0, broadcast_cells: int = 100_000, **t
     cells = calibrate(counted.groupBy(*DIMENSIONS).agg(F.sum("words").alias("words")), **targets)
     cells = cells.select(F.col("source").alias("cell_source"), F.col("lang").alias("cell_lang"), F.col("topic").alias("cell_topic"), "probability")
     small = cells.limit(broadcast_cells + 1).count() <= broadcast_cells
-    cells = cells.select(F.struct("cell_source", "cell_lang", "cell_topic", "probability").alias("cell"))
-    at = (described["source"].eqNullSafe(cells["cell.cell_source"]) & described["lang"].eqNullSafe(cells["cell.cell_lang"])
-          & (described["sampling.topic"] == cells["cell.cell_topic"]))
+    cells = cells.select(F.struct("cell_source", "cell_lang", "cell_topic", "probability").alias(_CELL))
+    at = (described["source"].eqNullSafe(cells[_CELL]["cell_source"]) & described["lang"].eqNullSafe(cells[_CELL]["cell_lang"])
+          & (described["sampling.topic"] == cells[_CELL]["cell_topic"]))
     own = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
     draw = F.pmod(own, F.lit(1 << 53)) / F.lit(float(1 << 53))
+    probability = F.col(_CELL)["probability"].alias("probability")
     joined = described.join(F.broadcast(cells) if small else cells, at)
-    chosen = F.struct("sampling.topic", "sampling.n_words", "cell.probability", (draw < F.col("cell.probability")).alias("kept"))
-    return joined.withColumn("sampling", chosen).drop("cell")
+    chosen = F.struct("sampling.topic", "sampling.n_words", probability, (draw < probability).alias("kept"))
+    return joined.withColumn("sampling", chosen).drop(_CELL)
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
