@@ -16,7 +16,7 @@ the nearest rows of each block move on.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -33,20 +33,22 @@ _FLIPS = [np.flatnonzero(np.bitwise_count(np.arange(256, dtype=np.uint8)) == n)
 
 @dataclass
 class Codes:
-    """A rotation learned from a sample; ``largest`` is the norm of the longest vector.
+    """A rotation learned from a sample; ``largest`` is the norm of the longest vector, both after division by ``scale``.
 
     One more coordinate gives all vectors the same length, so that a smaller angle means a larger inner product.
     """
 
     rotation: np.ndarray
     largest: float
+    scale: float = 1.0
 
     def of_rows(self, vectors: np.ndarray) -> np.ndarray:
+        vectors = vectors / self.scale
         rest = np.sqrt(np.maximum(0, self.largest**2 - (vectors**2).sum(axis=1)))
         return self._pack(np.column_stack([vectors, rest]))
 
     def of_queries(self, vectors: np.ndarray) -> np.ndarray:
-        return self._pack(np.column_stack([vectors, np.zeros(len(vectors))]))
+        return self._pack(np.column_stack([vectors / self.scale, np.zeros(len(vectors))]))
 
     def _pack(self, vectors: np.ndarray) -> np.ndarray:
         return np.packbits(vectors @ self.rotation > 0, axis=1)
@@ -80,7 +82,7 @@ def search_block(codes: Codes, ids: np.ndarray, rows: np.ndarray, query_ids: np.
     starts = [np.searchsorted(row_codes[order[:, i], i], np.arange(257)) for i in range(indexes)]
     buckets = [[order[a:b, i] for a, b in zip(s, s[1:])] for i, s in enumerate(starts)]
     for query_id, query, code in zip(query_ids, queries, query_codes):
-        norm, seen = np.linalg.norm(query), np.zeros(len(rows), dtype=bool)
+        norm, seen = np.linalg.norm(query / codes.scale), np.zeros(len(rows), dtype=bool)
         seen[ids == query_id] = True
         best, scores = np.empty(0, dtype=np.int64), np.empty(0)
         for flips, masks in enumerate(_FLIPS):
@@ -94,7 +96,7 @@ def search_block(codes: Codes, ids: np.ndarray, rows: np.ndarray, query_ids: np.
                 top = top[np.lexsort((ids[best[top]], -scores[top]))[:k]]
                 best, scores = best[top], scores[top]
             if len(best) == k:
-                share = np.arccos(np.clip(scores.min() / (codes.largest * norm), -1, 1)) / np.pi
+                share = np.arccos(np.clip(scores.min() / codes.scale / codes.scale / (codes.largest * norm), -1, 1)) / np.pi
                 radius = indexes * (flips + 1) - 1  # every code within it has been found
                 if bits * share + safety * np.sqrt(bits * share * (1 - share)) <= radius:
                     break
@@ -125,12 +127,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, bits: int = 128,
     usable = saved(usable.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("query").alias("query")))
     sizes = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
     usable = usable.filter(F.size("vector") == (sizes["size"] if sizes else 0))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    # Divided by the largest component, no vector is too long for its norm to be a finite number.
+    scale = usable.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / scale) * (x / scale)))
     total, asked, largest = usable.agg(F.count("*"), F.count_if("query"), F.max(norm)).first()
     if not total:
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     fitted = np.array([r["vector"] for r in bounded_sample(usable.select("vec_id", "vector"), sample, "vec_id").collect()])
-    codes = learn_codes(fitted, largest, bits)
+    codes = replace(learn_codes(fitted / scale, largest, bits), scale=scale)
     row_blocks, query_blocks = -(-total // rows_per_block), -(-max(asked, 1) // queries_per_block)
     deal = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
