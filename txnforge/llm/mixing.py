@@ -65,6 +65,7 @@ def calibrate(cells: DataFrame, keep: float = 0.8, shares: Mapping[str, Mapping[
     The fitting ends when a pass changes no probability by more than ``tolerance``: then the targets hold, or as nearly
     as the words at hand allow. If that takes more than ``passes`` passes, it raises a RuntimeError.
     """
+    cells = saved(cells)  # they come from the texts, which are read only once that way
     kept = cells.agg(F.sum("words")).first()[0] or 0
     for dimension in DIMENSIONS:
         target = _targets(cells, dimension, (shares or {}).get(dimension), flatten).withColumnRenamed("share", f"{dimension}_share")
