@@ -150,6 +150,18 @@ def test_name_variants(spark):
     assert_rows(monitoring.name_variants(payment_rows(spark, rows)), expected, ["name_a", "name_b", "payments_a", "payments_b"])
 
 
+def test_name_variants_are_not_broadcast(spark):
+    rows = [{"debtor_name": name, "amount": 1.0} for name in ("anna roy", "ana roy", "bo")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")  # every table is estimated to fit
+    try:
+        found = monitoring.name_variants(payment_rows(spark, rows))
+        assert [tuple(r) for r in found.collect()] == [("ana roy", "anna roy", 1, 1)]
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_bank_periods(spark):
     rows = [bank("A", "Old", "2024-04-01", "2024-04-30"), bank("A", "New", "2024-05-03", "9999-12-31"), bank("A", "New", "2024-05-03", "9999-12-31"),
             bank("B", "One", "2024-04-01", "2024-05-10"), bank("B", "Two", "2024-05-05", "2024-05-20"), bank("B", "Three", "2024-05-08", "2024-05-12"),

@@ -144,18 +144,21 @@ def name_variants(payments: DataFrame) -> DataFrame:
     """Party names that differ by one slip: a character more, less or another, or two neighbours swapped.
 
     Names compare in lower case, with single spaces. Two such names become the same when each loses at most one
-    character, so names meet on what is left, and only there.
+    character, so names meet on what is left, and only there. There are as many cut names as characters, but few that
+    two names share. Hashes sort these out first, and neither step broadcasts names, however small they are estimated.
     """
     compared = lambda c: F.trim(F.regexp_replace(F.lower(c), r"(?U)\s+", " "))
     names = F.array_distinct(F.array_compact(F.array(compared("debtor_name"), compared("creditor_name"))))
-    counted = saved(payments.select(F.explode(names).alias("name")).where("name != ''").groupBy("name").agg(F.count("*").alias("payments")))
+    counted = payments.select(F.explode(names).alias("name")).where("name != ''").groupBy("name").agg(F.count("*").alias("payments"))
+    rest = F.when(F.col("place") == 0, F.col("name")).otherwise(F.concat(
+        F.substring("name", F.lit(1), F.col("place") - 1), F.substring("name", F.col("place") + 1, F.length("name"))))
     places = F.explode(F.sequence(F.lit(0), F.length("name"))).alias("place")  # 0: nothing is left out
-    cut = counted.select("name", "payments", places).select(
-        "name", "payments", "place", F.substring("name", F.col("place"), F.when(F.col("place") > 0, 1).otherwise(0)).alias("lost"),
-        F.when(F.col("place") == 0, F.col("name")).otherwise(F.concat(
-            F.substring("name", F.lit(1), F.col("place") - 1), F.substring("name", F.col("place") + 1, F.length("name")))).alias("rest"))
-    other = cut.toDF("name_b", "payments_b", "place_b", "lost_b", "rest")
+    same = Window.partitionBy("key")
+    cut = counted.select("name", "payments", places).withColumn("key", F.xxhash64(rest))
+    shared = saved(cut.withColumns({"low": F.min("name").over(same), "high": F.max("name").over(same)}).where("low < high").select(
+        "name", "payments", "place", F.substring("name", F.col("place"), F.lit(1)).alias("lost"), rest.alias("rest")))
+    other = shared.toDF("name_b", "payments_b", "place_b", "lost_b", "rest")
     slip = (F.col("place") == 0) | (F.col("place_b") == 0) | (F.col("place") == F.col("place_b")) | (
         (F.abs(F.col("place") - F.col("place_b")) == 1) & (F.col("lost") == F.col("lost_b")))
-    met = cut.join(other, "rest").where((F.col("name") < F.col("name_b")) & slip)
+    met = shared.join(other.hint("merge"), "rest").where((F.col("name") < F.col("name_b")) & slip)
     return met.select(F.col("name").alias("name_a"), "name_b", F.col("payments").alias("payments_a"), "payments_b").distinct()
