@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import norm
@@ -238,3 +239,20 @@ def test_empty_payments_leave_an_empty_partition(spark, folder, tmp_path):
     after = daily.run_daily_load(spark, str(empty), out, D)
     assert set(dates_in(after)) == {D - dt.timedelta(days=1)}
     assert rows(after) == kept
+
+
+def test_a_week_is_written_without_sorting_its_rows(spark, scratch, monkeypatch):
+    spark.sql("CREATE TABLE by_date (n long, day long) USING parquet PARTITIONED BY (day)")
+    plans, write = [], DataFrameWriter.parquet
+
+    def planned(writer, path):
+        plans.append(spark.sql("EXPLAIN INSERT OVERWRITE by_date SELECT id, id % 7 FROM range(70)").first()[0])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    try:
+        write_records(spark.range(70).selectExpr("id as n", "id % 7 as day"), f"{scratch}/week", "day")
+        assert len(plans) == 1 and "Sort" not in plans[0]
+        assert spark.read.parquet(f"{scratch}/week").groupBy("day").count().where("count = 10").count() == 7
+    finally:
+        spark.sql("DROP TABLE by_date")

@@ -20,14 +20,26 @@ from txnforge.schemas import TRANSACTION_RECORD
 PARTITION_COLUMN = "processing_date"
 
 
-def write_records(records: DataFrame, path: str, partition_column: str = PARTITION_COLUMN) -> None:
-    """Write records under ``path``, replacing only the partitions present in ``records``."""
-    (
-        records.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
+def write_records(records: DataFrame, path: str, partition_column: str = PARTITION_COLUMN, open_files: int = 8) -> None:
+    """Write records under ``path``, replacing only the partitions present in ``records``.
+
+    A task keeps up to ``open_files`` dates' files open and writes each row as it comes. Only with more dates does it
+    sort its rows by date, which takes a multiple of their size on disk. Small row groups bound the memory of open files.
+    """
+    spark, setting = records.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, open_files)
+    try:
+        (
+            records.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
+            .option("parquet.block.size", 32 << 20)
+            .partitionBy(partition_column)
+            .parquet(path)
+        )
+    finally:
+        spark.conf.set(setting, before)
 
 
 def _quoted(text: str) -> str:
