@@ -118,6 +118,25 @@ def test_edited_copies_of_edited_copies_stay_connected(spark):
     assert {(r.doc_id // 1000, r.group_id) for r in found} == {(k, 1000 * k) for k in range(3)}
 
 
+def family_with_pairs(pairs: int) -> list[tuple[int, str]]:
+    """Made-up texts that share a long passage, each with one partner among them that it is like; no others are alike."""
+    local = random.Random(3)
+    word = lambda: f"w{local.randrange(10**6)}"
+    passage, rows = [word() for _ in range(150)], []
+    for pair in range(pairs):
+        text = [*passage, *(word() for _ in range(70))]
+        other = [*text[:205], *(word() for _ in range(15))]
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(other))]
+    return rows
+
+
+@pytest.mark.parametrize("ahead", [1, 64])
+def test_partners_in_a_large_family_are_found(spark, ahead):
+    frame = spark.createDataFrame(family_with_pairs(400), "doc_id long, text string")
+    found = find_near_duplicates(frame, ahead=ahead).select("doc_id", "group_id").collect()
+    assert {(r.doc_id, r.group_id) for r in found} == {(i, i - i % 2) for i in range(800)}
+
+
 def test_similarity_is_that_of_the_best_alignment():
     def plain(a, b):
         row = [0] * (len(b) + 1)

@@ -11,9 +11,10 @@ of those that lead its buckets, the one that it shares most buckets with. That
 connects most copies. Where a bucket isn't connected yet, its texts are sorted by
 their samples, once from each sample on, and compared with the next ones in each of
 these orders. Texts with more samples in common stand closer together there, so
-edited copies of edited copies meet their next of kin. The number of comparisons
-grows with that of the texts, however large a family of copies is, and the sorted
-texts are dealt evenly to tasks.
+edited copies of edited copies meet their next of kin. The number of these
+comparisons grows with that of the texts, however large a family of copies is, and
+the sorted texts are dealt evenly to tasks. Where a bucket still isn't connected,
+all its texts from different groups are compared, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -152,38 +153,74 @@ def _similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return saved(pairs.join(first, "a").join(second, "b").mapInPandas(compare, f"a {kind}, b {kind}"))
 
 
-def _neighbours(texts: DataFrame, samples: int, least: float, ahead: int) -> DataFrame:
-    """Pairs (a, b) of texts that aren't connected, stand close together in an order by their samples and may be similar.
+def _candidates(ordered: DataFrame, least: float, ahead: int | None = None) -> DataFrame:
+    """Pairs (a, b) of texts with the same ``key`` that aren't connected and may be similar, and how far their counts ``differ``.
 
-    ``texts`` has the columns doc_id, root, n, cells and samples. There is an order from each sample on. Texts are
-    compared with the next ``ahead`` that have the first sample of the order in common. Their counts per cell differ at
-    most by what the texts differ in, so they rule out nearly all that aren't similar, and none that are.
+    ``ordered`` has the columns key, doc_id, root, n and cells. In each partition, the rows of a key follow one another.
+    Each is compared with the next ``ahead``, or with all. The counts per cell differ at most by what the texts differ
+    in, so they rule out nearly all pairs that aren't similar, and none that are.
     """
-    turned = F.concat(F.slice("samples", F.col("start") + 1, 4), F.slice("samples", F.lit(1), F.greatest(F.lit(0), F.col("start") + 4 - samples)))
-    orders = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(samples - 1)))).select("start", turned.alias("turned"), "doc_id", "root", "n", "cells")
-    ordered = orders.repartitionByRange("start", "turned", F.xxhash64("doc_id")).sortWithinPartitions("start", "turned", F.xxhash64("doc_id"))
-
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for frame in frames:
+            if frame.empty:
+                continue
             frame = frame if last is None else pd.concat([last, frame], ignore_index=True)
-            first, start, size = np.array([t[0] for t in frame["turned"]]), frame["start"].to_numpy(), frame["n"].to_numpy()
-            ids, root = frame["doc_id"].to_numpy(), frame["root"].to_numpy()
+            key, size, ids, root = (frame[c].to_numpy() for c in ("key", "n", "doc_id", "root"))
             cells = np.frombuffer(b"".join(frame["cells"]), np.uint8).reshape(len(frame), -1).astype(np.int16)
-            for step in range(1, min(ahead, len(frame) - 1) + 1):
-                near = np.flatnonzero((start[step:] == start[:-step]) & (first[step:] == first[:-step]) & (root[step:] != root[:-step]))
+            ends = np.flatnonzero(np.diff(key)) + 1
+            longest = int(np.diff(ends, prepend=0, append=len(key)).max())
+            for step in range(1, longest if ahead is None else min(ahead + 1, longest)):
+                near = np.flatnonzero((key[step:] == key[:-step]) & (root[step:] != root[:-step]))
                 total = size[near] + size[near + step]
                 most = total - 2 * np.ceil(least * total / (1 + least) - 1e-9)
-                near = near[np.abs(cells[near] - cells[near + step]).sum(axis=1) <= most]
-                yield pd.DataFrame({"a": np.maximum(ids[near], ids[near + step]), "b": np.minimum(ids[near], ids[near + step])})
-            last = frame.iloc[-ahead:]
+                fits = np.abs(size[near] - size[near + step]) <= most
+                near, most = near[fits], most[fits]
+                differ = np.abs(cells[near] - cells[near + step]).sum(axis=1)
+                near, differ = near[differ <= most], differ[differ <= most]
+                if len(near):
+                    yield pd.DataFrame({"a": np.maximum(ids[near], ids[near + step]), "b": np.minimum(ids[near], ids[near + step]), "differ": differ})
+            last = frame.iloc[max(ends[-1] if len(ends) else 0, len(frame) - ahead if ahead else 0):]
+
+    kind = ordered.schema["doc_id"].dataType.simpleString()
+    return ordered.mapInPandas(scan, f"a {kind}, b {kind}, differ long").distinct()
+
+
+def _neighbours(texts: DataFrame, samples: int, least: float, ahead: int) -> DataFrame:
+    """Pairs of texts that aren't connected, stand close together in an order by their samples and may be similar.
+
+    ``texts`` has the columns doc_id, root, n, cells and samples. There is an order from each sample on. Texts are
+    compared with the next ``ahead`` that have the first sample of the order in common.
+    """
+    turned = F.concat(F.slice("samples", F.col("start") + 1, 4), F.slice("samples", F.lit(1), F.greatest(F.lit(0), F.col("start") + 4 - samples)))
+    orders = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(samples - 1)))).select("start", turned.alias("turned"), "doc_id", "root", "n", "cells")
+    ordered = orders.repartitionByRange("start", "turned", F.xxhash64("doc_id")).sortWithinPartitions("start", "turned", F.xxhash64("doc_id"))
+    return _candidates(ordered.select(F.xxhash64("start", F.col("turned")[0]).alias("key"), "doc_id", "root", "n", "cells"), least, ahead)
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return ordered.mapInPandas(scan, f"a {kind}, b {kind}").distinct()
 
+def _every_pair(texts: DataFrame, least: float, block: int) -> DataFrame:
+    """All pairs of texts of a bucket that aren't connected and may be similar.
 
-def _links(docs: DataFrame, sketches: DataFrame, samples: int, least: float, ahead: int) -> DataFrame:
-    """Pairs of similar documents (a, b) that connect those which are similar."""
+    ``texts`` has the columns bucket, size (of the bucket), doc_id, root, n and cells. Large buckets are dealt into blocks
+    of about ``block`` texts, and each block meets each other one on its own, so no task holds a whole bucket.
+    """
+    blocks = F.ceil(F.col("size") / block)
+    own = F.pmod(F.xxhash64(F.lit("block"), "doc_id"), blocks)
+    dealt = texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    key = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("key")
+    return _candidates(dealt.select(key, "doc_id", "root", "n", "cells").repartition("key").sortWithinPartitions("key"), least)
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose bucket holds texts that ``links`` don't connect, with the ``root`` of each text."""
+    roots = components(links).select(F.col("node").alias("doc_id"), "root")
+    rooted = saved(members.drop("root").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    apart = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    return saved(rooted.join(apart.select("bucket"), "bucket"))
+
+
+def _links(docs: DataFrame, sketches: DataFrame, samples: int, least: float, ahead: int, block: int = 1024) -> DataFrame:
+    """Pairs of similar documents (a, b) that connect those which are similar and share a bucket."""
     buckets = sketches.select("doc_id", F.posexplode("samples").alias("sample", "value")).select("doc_id", F.xxhash64("sample", "value").alias("bucket"))
     shared = saved(buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"))
     members = saved(buckets.join(F.broadcast(shared) if shared.count() <= 1_000_000 else shared, "bucket"))
@@ -193,11 +230,20 @@ def _links(docs: DataFrame, sketches: DataFrame, samples: int, least: float, ahe
     closest = met.groupBy("doc_id").agg(F.max(F.struct("common", "leader")).alias("best"))
     links = _similar(closest.select(F.col("doc_id").alias("a"), F.col("best.leader").alias("b")), docs, least)
 
-    roots = components(links).select(F.col("node").alias("doc_id"), "root")
-    rooted = saved(members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
-    apart = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    texts = saved(rooted.join(apart, "bucket").select("doc_id", "root").distinct()).join(sketches, "doc_id")
-    return links.union(_similar(_neighbours(texts, samples, least, ahead), docs, least))
+    apart = _apart(members, links)
+    near = saved(_neighbours(apart.select("doc_id", "root").distinct().join(sketches, "doc_id"), samples, least, ahead).select("a", "b"))
+    links = links.union(_similar(near, docs, least))
+
+    # What is still apart is compared in full: first each text with the one most like it, then all that this leaves apart.
+    apart = _apart(apart, links)
+    rest = _every_pair(apart.join(sketches.select("doc_id", "n", "cells"), "doc_id"), least, block)
+    rest = saved(rest.join(near, ["a", "b"], "left_anti"))
+    first = saved(rest.groupBy("a").agg(F.min(F.struct("differ", "b"))["b"].alias("b")))
+    links = saved(links.union(_similar(first, docs, least)))
+    roots = components(links)
+    root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    left = rest.join(first, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
+    return links.union(_similar(left.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"), docs, least))
 
 
 def find_near_duplicates(docs: DataFrame, least: float = 0.8, samples: int = 20, size: int = 4, ahead: int = 64) -> DataFrame:
@@ -211,8 +257,8 @@ def find_near_duplicates(docs: DataFrame, least: float = 0.8, samples: int = 20,
     texts. Rows without a doc_id have no identity and are left out. No rows give no rows.
 
     Similar texts agree in each of the ``samples`` with a probability of about ``least ** size``, so nearly all pairs at
-    the threshold share a bucket. In a family of more than ``ahead`` texts with equal samples, a text that is like only
-    one other is found if the two come close in one of the orders.
+    the threshold share a bucket. All that do are connected. ``ahead`` says how many neighbours in an order are compared
+    before the texts of a bucket that is still apart are compared in full; it decides on the time, not on the groups.
     """
     sketches = saved(_sketches(docs, samples, size))
     copies = sketches.groupBy("f0", "f1").agg(F.min("doc_id").alias("first"))
