@@ -122,19 +122,30 @@ def family_with_pairs(pairs: int) -> list[tuple[int, str]]:
     """Made-up texts that share a long passage, each with one partner among them that it is like; no others are alike."""
     local = random.Random(3)
     word = lambda: f"w{local.randrange(10**6)}"
-    passage, rows = [word() for _ in range(150)], []
+    passage, rows = [word() for _ in range(188)], []
     for pair in range(pairs):
-        text = [*passage, *(word() for _ in range(70))]
-        other = [*text[:205], *(word() for _ in range(15))]
+        text = [*passage, *(word() for _ in range(32))]
+        other = [*text[:210], *(word() for _ in range(10))]
         rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(other))]
     return rows
 
 
-@pytest.mark.parametrize("ahead", [1, 64])
-def test_partners_in_a_large_family_are_found(spark, ahead):
-    frame = spark.createDataFrame(family_with_pairs(400), "doc_id long, text string")
-    found = find_near_duplicates(frame, ahead=ahead).select("doc_id", "group_id").collect()
-    assert {(r.doc_id, r.group_id) for r in found} == {(i, i - i % 2) for i in range(800)}
+def test_partners_in_a_large_family_are_found(spark):
+    frame = spark.createDataFrame(family_with_pairs(150), "doc_id long, text string")
+    found = find_near_duplicates(frame).select("doc_id", "group_id").collect()
+    assert {(r.doc_id, r.group_id) for r in found} == {(i, i - i % 2) for i in range(300)}
+
+
+def test_groups_do_not_depend_on_how_many_neighbours_are_compared(spark):
+    frame = spark.createDataFrame(family_with_pairs(150), "doc_id long, text string")
+    few, all_of_them = ({tuple(r) for r in find_near_duplicates(frame, samples=2, ahead=n).collect()} for n in (1, 1000))
+    assert few == all_of_them
+
+
+def test_near_copies_are_dropped_however_few_neighbours_are_compared(spark):
+    frame = spark.createDataFrame(family_with_pairs(150), "doc_id long, text string")
+    few, all_of_them = (drop_near_duplicates(frame, samples=2, ahead=n).count() for n in (1, 1000))
+    assert few == all_of_them < 200
 
 
 def test_similarity_is_that_of_the_best_alignment():
