@@ -289,6 +289,22 @@ def test_nearest_vectors_reach_the_recall_of_brute_force(spark):
     assert vector_search.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_search_a_block_of_rows_together():
+    local = np.random.default_rng(1)
+    rows = local.normal(size=(4096, 32))
+    rows[2000:2100] = rows[2000]  # equal vectors, which tie
+    ids, asked = local.permutation(4096), np.arange(0, 4096, 4)
+    codes = vector_search.learn_codes(rows, np.linalg.norm(rows, axis=1).max())
+    every = rows[asked] @ rows.T
+    query, found, score = vector_search.search_block(codes, ids, rows, ids[asked], rows[asked], 10, at_once=5000)
+    every[np.arange(len(asked)), asked] = -np.inf
+    nearest = np.lexsort((np.broadcast_to(ids, every.shape), -every.round(9)))[:, :10]
+    expected = {(ids[a], i) for a, near in zip(asked, nearest) for i in ids[near]}
+    assert len(query) == len(expected) and len(expected & set(zip(query, found))) >= 0.99 * len(expected)
+    at = np.argsort(ids)
+    assert np.allclose((rows[at[query]] * rows[at[found]]).sum(axis=1), score)
+
+
 def test_very_long_vectors_are_searched_too(spark):
     rows = [(i, [float(i + 1), 1.0, (-1.0) ** i]) for i in range(50)] + [(50, [1e200, -1e200, 3.0]), (51, [1e-200, 0.0, 0.0])]
     found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 7, k=3).collect()

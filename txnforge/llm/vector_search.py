@@ -2,20 +2,21 @@
 
 Vectors become binary codes: they are rotated such that the signs of their
 coordinates lose little (iterative quantisation), and each sign gives a bit.
-A code is split into substrings of 8 bits, each with an index of its own. If
-two codes differ in at most r of their bits, one of their m substrings differs
-in at most r / m bits. So a search that probes, in each index, all substrings
-within that distance finds every code within radius r. The radius grows until
-nearer vectors become unlikely. The vectors found are ranked by exact scores.
+A code is split into substrings of 8 bits, each with an index of its own. Near
+vectors differ in few bits, and in one of the substrings in fewer still. So a
+search probes, in each index, first the same substring, then those that differ
+in one bit, in two and so on, until it is unlikely that a nearer vector differs
+in more bits in every substring. The vectors found are ranked by exact scores.
 
 The rows are dealt out in blocks of bounded size. Each block of queries meets
 each block of rows in one task, which builds the indexes of its rows, and only
-the nearest rows of each block move on.
+the nearest rows of each block move on. Queries with the same substring probe
+an index together, as one product of matrices.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -69,40 +70,65 @@ def learn_codes(sample: np.ndarray, largest: float, bits: int = 128, steps: int
     return Codes(np.column_stack(parts)[:, :bits], largest)
 
 
+def _missed(share: np.ndarray, flips: int, indexes: int) -> np.ndarray:
+    """The chance that codes which differ in this share of their bits differ in more than ``flips`` bits in every substring."""
+    within = sum(math.comb(_BITS, n) * share**n * (1 - share) ** (_BITS - n) for n in range(flips + 1))
+    return (1 - within) ** indexes
+
+
 def search_block(codes: Codes, ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
-                 safety: float = 2.0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its id, and the ids and scores of the ``k`` nearest of ``rows`` other than itself.
+                 missed: float = 0.01, at_once: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest of ``rows`` for each query, itself left out: ids of queries and rows, and scores.
 
-    The radius has grown enough when a vector nearer than the k-th found would lie outside with a chance that a
-    normal distribution gives beyond ``safety`` standard deviations.
+    The search of a query ends when a vector as near as the k-th found would be missed with a chance of at most ``missed``.
+    About ``at_once`` pairs of a query and a row are held at a time.
     """
     row_codes, query_codes = codes.of_rows(rows), codes.of_queries(queries)
-    indexes, bits = row_codes.shape[1], row_codes.shape[1] * 8
+    indexes = row_codes.shape[1]
     order = np.argsort(row_codes, axis=0, kind="stable")
     starts = [np.searchsorted(row_codes[order[:, i], i], np.arange(257)) for i in range(indexes)]
-    buckets = [[order[a:b, i] for a, b in zip(s, s[1:])] for i, s in enumerate(starts)]
-    for query_id, query, code in zip(query_ids, queries, query_codes):
-        norm, seen = np.linalg.norm(query / codes.scale), np.zeros(len(rows), dtype=bool)
-        seen[ids == query_id] = True
-        best, scores = np.empty(0, dtype=np.int64), np.empty(0)
-        for flips, masks in enumerate(_FLIPS):
-            new = np.unique(np.concatenate([buckets[i][code[i] ^ mask] for i in range(indexes) for mask in masks]))
-            new = new[~seen[new]]
-            seen[new] = True
-            best, scores = np.concatenate([best, new]), np.concatenate([scores, np.einsum("ij,j->i", rows[new], query)])
-            if len(best) > k:
-                # All that tie with the k-th stay until the ids decide.
-                top = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-                top = top[np.lexsort((ids[best[top]], -scores[top]))[:k]]
-                best, scores = best[top], scores[top]
-            if len(best) == k:
-                share = np.arccos(np.clip(scores.min() / codes.scale / codes.scale / (codes.largest * norm), -1, 1)) / np.pi
-                radius = indexes * (flips + 1) - 1  # every code within it has been found
-                if bits * share + safety * np.sqrt(bits * share * (1 - share)) <= radius:
-                    break
-            if seen.all():
-                break
-        yield query_id, ids[best], scores
+    norms = np.linalg.norm(queries / codes.scale, axis=1)
+    # Products of matrices round otherwise than the exact scores: pairs this close to the k-th are looked at too.
+    slack = 1e-12 * norms * codes.largest * codes.scale * codes.scale
+    least = np.full(len(queries), -np.inf)  # the k-th score so far
+    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    def ranked(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best of ``best`` and the pairs found, ties by the smaller id; several indexes may find the same pair."""
+        query, row = (np.concatenate(x) for x in zip(*found))
+        own = ids[row] != query_ids[query]
+        query, row = query[own], row[own]
+        score = np.einsum("ij,ij->i", rows[row], queries[query])
+        query, row, score = (np.concatenate(x) for x in zip(best, (query, row, score)))
+        by = np.lexsort((ids[row], -score, query))
+        query, row, score = query[by], row[by], score[by]
+        new = np.append(True, (query[1:] != query[:-1]) | (row[1:] != row[:-1]))[: len(query)]
+        query, row, score = query[new], row[new], score[new]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        least[query[place == k - 1]] = score[place == k - 1]
+        return query[place < k], row[place < k], score[place < k]
+
+    going = np.arange(len(queries))
+    for flips, masks in enumerate(_FLIPS):
+        found, held = [], 0
+        for i in range(indexes):
+            asked = going[np.argsort(query_codes[going, i], kind="stable")]
+            for group in np.split(asked, np.flatnonzero(np.diff(query_codes[asked, i])) + 1):
+                near = np.concatenate([order[starts[i][v] : starts[i][v + 1], i] for v in query_codes[group[0], i] ^ masks])
+                vectors, step = rows[near], max(1, at_once // max(1, len(near)))
+                for part in (group[at : at + step] for at in range(0, len(group), step) if len(near)):
+                    query, row = np.divmod(np.flatnonzero(queries[part] @ vectors.T >= (least[part] - slack[part])[:, None]), len(near))
+                    found.append((part[query], near[row]))
+                    held += len(query)
+                    if held > at_once:
+                        best, found, held = ranked(found), [], 0
+            if found and (held > k * len(queries) or i == indexes - 1):
+                best, found, held = ranked(found), [], 0
+        cosine = least[going] / codes.scale / codes.scale / (codes.largest * norms[going])
+        going = going[_missed(np.arccos(np.clip(cosine, -1, 1)) / np.pi, flips, indexes) > missed]
+        if not len(going):
+            break
+    return query_ids[best[0]], ids[best[1]], best[2]
 
 
 def _usable(vector: Column) -> Column:
@@ -112,7 +138,7 @@ def _usable(vector: Column) -> Column:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, bits: int = 128, sample: int = 4096,
-            rows_per_block: int = 8192, queries_per_block: int = 1024) -> DataFrame:
+            rows_per_block: int = 8192, queries_per_block: int = 4096) -> DataFrame:
     """The ``k`` rows with the largest inner product for every row for which ``is_query`` holds, itself left out.
 
     ``vectors`` needs the columns vec_id and embedding; others are ignored unless ``is_query`` names them. Returns
@@ -120,7 +146,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, bits: int = 128,
 
     Vectors take no part if they are null, zero, or hold null, NaN or infinite components, or have no vec_id, or a
     length other than the most common one. Rows that repeat a vec_id count as one, that with the smallest vector.
-    The result is approximate: a near row is missed where its code lies outside the radius searched.
+    The result is approximate: a near row is missed where all substrings of its code differ in more bits than were probed.
     """
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("query"))
     usable = usable.filter(F.col("vec_id").isNotNull() & _usable(F.col("vector")))
@@ -144,10 +170,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, bits: int = 128,
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        found = list(search_block(codes, left["vec_id"].to_numpy(), np.stack(left["vector"]), right["vec_id"].to_numpy(), np.stack(right["vector"]), k))
-        return pd.DataFrame({
-            "query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]),
-            "vec_id": np.concatenate([i for _, i, _ in found]), "score": np.concatenate([s for _, _, s in found])})
+        sides = (x for side in (left, right) for x in (side["vec_id"].to_numpy(), np.stack(side["vector"])))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), search_block(codes, *sides, k))))
 
     blocks = rows.groupBy("row_block", "query_block").cogroup(queries.groupBy("row_block", "query_block"))
     found = blocks.applyInPandas(search, "query_id long, vec_id long, score double")
