@@ -34,9 +34,9 @@ def text_pieces(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
         start = end
 
 
-def texts_of(docs: DataFrame, ids: DataFrame, broadcast_ids: int = 1_000_000) -> DataFrame:
-    """doc_id and text of the documents named by ``ids``; if these are few, the other texts stay where they are."""
-    ids = saved(ids.distinct())
+def texts_of(docs: DataFrame, ids: DataFrame, broadcast_ids: int = 1_000_000, tasks: int | None = None) -> DataFrame:
+    """doc_id and text of the documents named by ``ids`` (gathered in ``tasks`` tasks); if these are few, the other texts stay where they are."""
+    ids = saved(ids.distinct().coalesce(tasks) if tasks else ids.distinct())
     return docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id")
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from txnforge.llm.common import join_same, keep_one_each, texts_of, utf8
 from txnforge.llm.words import mix, text_batches, word_hashes
-from txnforge.operators.components import components
+from txnforge.operators.components import components, tasks_for
 from txnforge.workspace import saved
 
 SHINGLE_WORDS = 5
@@ -133,8 +133,8 @@ def _sketches(docs: DataFrame, samples: int, size: int) -> DataFrame:
     return docs.select("doc_id", "text").filter("doc_id is not null").mapInPandas(sketch, f"f0 long, f1 long, n long, cells binary, samples array<long>, doc_id {kind}")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """The pairs of documents (a, b) that are similar."""
+def _similar(pairs: DataFrame, docs: DataFrame, least: float, tasks: int) -> DataFrame:
+    """The pairs of documents (a, b) that are similar, read in ``tasks`` tasks."""
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for rows in text_batches(frame["text_a"] + frame["text_b"]):
@@ -146,11 +146,11 @@ def _similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
                     sides.append([items[i] for i in codes])
                 yield part.loc[np.array([similarity(x, y, least) >= least for x, y in zip(*sides)], dtype=bool), ["a", "b"]]
 
-    pairs = saved(pairs)
-    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    pairs = saved(pairs.coalesce(tasks))
+    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), tasks=tasks)
     kind = pairs.schema["a"].dataType.simpleString()
     first, second = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-    return saved(pairs.join(first, "a").join(second, "b").mapInPandas(compare, f"a {kind}, b {kind}"))
+    return saved(pairs.join(first, "a").join(second, "b").mapInPandas(compare, f"a {kind}, b {kind}")).coalesce(tasks)
 
 
 def _candidates(ordered: DataFrame, least: float, ahead: int | None = None) -> DataFrame:
@@ -189,13 +189,13 @@ def _candidates(ordered: DataFrame, least: float, ahead: int | None = None) -> D
 def _neighbours(texts: DataFrame, samples: int, least: float, ahead: int) -> DataFrame:
     """Pairs of texts that aren't connected, stand close together in an order by their samples and may be similar.
 
-    ``texts`` has the columns doc_id, root, n, cells and samples. There is an order from each sample on. Texts are
-    compared with the next ``ahead`` that have the first sample of the order in common.
+    ``texts`` has the columns bucket, sample (the number of the one that the bucket shares), doc_id, root, n, cells and
+    samples. The texts of a bucket are sorted by their samples from the shared one on and compared with the next ``ahead``.
     """
-    turned = F.concat(F.slice("samples", F.col("start") + 1, 4), F.slice("samples", F.lit(1), F.greatest(F.lit(0), F.col("start") + 4 - samples)))
-    orders = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(samples - 1)))).select("start", turned.alias("turned"), "doc_id", "root", "n", "cells")
-    ordered = orders.repartitionByRange("start", "turned", F.xxhash64("doc_id")).sortWithinPartitions("start", "turned", F.xxhash64("doc_id"))
-    return _candidates(ordered.select(F.xxhash64("start", F.col("turned")[0]).alias("key"), "doc_id", "root", "n", "cells"), least, ahead)
+    turned = F.concat(F.slice("samples", F.col("sample") + 1, 4), F.slice("samples", F.lit(1), F.greatest(F.lit(0), F.col("sample") + 4 - samples)))
+    order = ["key", "turned", F.xxhash64("doc_id")]
+    ordered = texts.select(F.col("bucket").alias("key"), turned.alias("turned"), "doc_id", "root", "n", "cells").repartitionByRange(*order).sortWithinPartitions(*order)
+    return _candidates(ordered.drop("turned"), least, ahead)
 
 
 def _every_pair(texts: DataFrame, least: float, block: int) -> DataFrame:
@@ -211,39 +211,40 @@ def _every_pair(texts: DataFrame, least: float, block: int) -> DataFrame:
     return _candidates(dealt.select(key, "doc_id", "root", "n", "cells").repartition("key").sortWithinPartitions("key"), least)
 
 
-def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+def _apart(members: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
     """The rows of ``members`` whose bucket holds texts that ``links`` don't connect, with the ``root`` of each text."""
     roots = components(links).select(F.col("node").alias("doc_id"), "root")
-    rooted = saved(members.drop("root").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    rooted = saved(members.drop("root").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")).coalesce(tasks))
     apart = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    return saved(rooted.join(apart.select("bucket"), "bucket"))
+    return saved(rooted.join(apart.select("bucket"), "bucket").coalesce(tasks))
 
 
 def _links(docs: DataFrame, sketches: DataFrame, samples: int, least: float, ahead: int, block: int = 1024) -> DataFrame:
     """Pairs of similar documents (a, b) that connect those which are similar and share a bucket."""
-    buckets = sketches.select("doc_id", F.posexplode("samples").alias("sample", "value")).select("doc_id", F.xxhash64("sample", "value").alias("bucket"))
-    shared = saved(buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"))
-    members = saved(buckets.join(F.broadcast(shared) if shared.count() <= 1_000_000 else shared, "bucket"))
+    tasks = tasks_for(sketches.count())  # for all tables without texts or sketches
+    buckets = sketches.select("doc_id", F.posexplode("samples").alias("sample", "value")).select("doc_id", "sample", F.xxhash64("sample", "value").alias("bucket"))
+    shared = saved(buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").coalesce(tasks))
+    members = saved(buckets.join(F.broadcast(shared) if shared.count() <= 1_000_000 else shared, "bucket").coalesce(tasks))
     weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     leaders = members.join(weights, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("leader"))
     met = members.join(leaders, "bucket").filter("doc_id != leader").groupBy("doc_id", "leader").agg(F.count("*").alias("common"))
     closest = met.groupBy("doc_id").agg(F.max(F.struct("common", "leader")).alias("best"))
-    links = _similar(closest.select(F.col("doc_id").alias("a"), F.col("best.leader").alias("b")), docs, least)
+    links = _similar(closest.select(F.col("doc_id").alias("a"), F.col("best.leader").alias("b")), docs, least, tasks)
 
-    apart = _apart(members, links)
-    near = saved(_neighbours(apart.select("doc_id", "root").distinct().join(sketches, "doc_id"), samples, least, ahead).select("a", "b"))
-    links = links.union(_similar(near, docs, least))
+    apart = _apart(members, links, tasks)
+    near = saved(_neighbours(apart.join(sketches, "doc_id"), samples, least, ahead).select("a", "b").coalesce(tasks))
+    links = links.union(_similar(near, docs, least, tasks))
 
     # What is still apart is compared in full: first each text with the one most like it, then all that this leaves apart.
-    apart = _apart(apart, links)
+    apart = _apart(apart, links, tasks)
     rest = _every_pair(apart.join(sketches.select("doc_id", "n", "cells"), "doc_id"), least, block)
-    rest = saved(rest.join(near, ["a", "b"], "left_anti"))
-    first = saved(rest.groupBy("a").agg(F.min(F.struct("differ", "b"))["b"].alias("b")))
-    links = saved(links.union(_similar(first, docs, least)))
+    rest = saved(rest.join(near, ["a", "b"], "left_anti").coalesce(tasks))
+    first = saved(rest.groupBy("a").agg(F.min(F.struct("differ", "b"))["b"].alias("b")).coalesce(tasks))
+    links = links.union(_similar(first, docs, least, tasks))
     roots = components(links)
     root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
     left = rest.join(first, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
-    return links.union(_similar(left.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"), docs, least))
+    return links.union(_similar(left.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"), docs, least, tasks))
 
 
 def find_near_duplicates(docs: DataFrame, least: float = 0.8, samples: int = 20, size: int = 4, ahead: int = 64) -> DataFrame:

@@ -7,18 +7,30 @@ from pyspark.sql import functions as F
 
 from txnforge.workspace import saved
 
+FEWEST_TASKS = 8
+
 
 def _towards_least(links: DataFrame, larger: bool, tasks: int) -> DataFrame:
-    """Link the neighbours of each node a to the least of them and a: those above a, or a itself and those below."""
+    """Link the neighbours of each node a to the least of them and a: those above a, or a itself and those below.
+
+    ``tasks`` do each step.
+    """
     if larger:
         links = links.union(links.select("b", "a"))
     least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("least", "a"))
+    if tasks == FEWEST_TASKS:  # more nodes stay where they are for the join
+        least = least.coalesce(tasks)
     joined = links.join(least, "a")
     if larger:
         moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(joined.select("a", "least"))
-    return moved.filter("a > b").coalesce(tasks).distinct()
+    return moved.filter("a > b").coalesce(tasks).distinct().coalesce(tasks)
+
+
+def tasks_for(links: int) -> int:
+    """How many tasks handle a table of ids: they are few bytes beside the rows they come from, and as many tasks would write mostly empty files."""
+    return max(FEWEST_TASKS, links // 100_000)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -36,7 +48,5 @@ def components(links: DataFrame) -> DataFrame:
         if seen == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = seen
-        # Links are few beside the rows they come from: as many tasks would write mostly empty shuffle files.
-        tasks = max(8, seen[0] // 100_000)
-        larger = _towards_least(links.coalesce(tasks), True, tasks)
-        links = saved(_towards_least(larger.coalesce(tasks), False, tasks))
+        tasks = tasks_for(seen[0])
+        links = saved(_towards_least(_towards_least(links.coalesce(tasks), True, tasks), False, tasks))
